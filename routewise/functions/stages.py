@@ -70,7 +70,8 @@ def top3_named(text: Column | str) -> Column:
     """Number of distinct known stage labels in comma-separated text."""
     labels = F.array(*[F.lit(STAGE_TOP3_LABELS[s]) for s in STAGE_NAMES])
     parts = F.transform(F.split(_col(text), ","), lambda p: F.trim(p))
-    return F.size(F.array_distinct(F.filter(parts, lambda p: F.array_contains(labels, p)))).cast("int")
+    found = F.size(F.array_distinct(F.filter(parts, lambda p: F.array_contains(labels, p))))
+    return F.coalesce(found, F.lit(0)).cast("int")
 
 
 def top3_matches(text: Column | str) -> Column:

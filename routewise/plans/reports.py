@@ -66,8 +66,8 @@ def report_order() -> list[Column]:
     return [F.col("file_name"), F.col("src_row"), F.col("delay_file_name"), F.col("delay_src_row")]
 
 
-def as_text_report(pairs: DataFrame) -> DataFrame:
-    """Project joined pairs to the 23 report columns with percent text."""
+def as_text_report(pairs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project joined pairs to the 23 report columns with percent text (plus ``keep``)."""
     shares = {f"{s}_share": share_text(F.col(f"{s}_qty"), F.col("total_qty")) for s in STAGE_NAMES}
     return pairs.withColumns(
         {
@@ -75,7 +75,7 @@ def as_text_report(pairs: DataFrame) -> DataFrame:
             "gap_pct": points_text("gap_pct"),
             **shares,
         }
-    ).select(*ROUTE_REPORT_COLUMNS)
+    ).select(*ROUTE_REPORT_COLUMNS, *keep)
 
 
 def common_dates(perf: DataFrame, delay: DataFrame) -> DataFrame:

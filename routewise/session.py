@@ -51,8 +51,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job run under the shared checkpoint folder."""
+    """A fresh folder for one job run under the shared checkpoint folder.
+
+    When the cluster names no checkpoint folder, one is set under the SQL
+    warehouse folder, which is shared storage on a cluster.
+    """
     root = checkpoint_dir(spark)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; the job needs a shared folder for its state")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = ensure_checkpoint_dir(spark, f"{warehouse.rstrip('/')}/_checkpoints")
     return f"{root.rstrip('/')}/routewise/{name}/{uuid.uuid4().hex}"

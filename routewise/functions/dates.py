@@ -8,8 +8,10 @@ Accepted forms, after trimming surrounding white space:
 * ``compact``    yyyyMMdd
 * ``us``         M/d/yyyy
 
-A text parses only when it names a real calendar date. Each value is parsed on
-its own, so one file may mix forms.
+A text parses only when it has one of these shapes and names a real calendar
+date. Each value is parsed on its own, so one file may mix forms. A cheap shape
+test picks the form; Spark's strict date parser (``try_to_date``) then rejects
+impossible dates such as 2025-02-30 or month 13.
 """
 
 from __future__ import annotations
@@ -21,46 +23,42 @@ from routewise.functions.text import is_missing, strip_ws
 
 _TIME = r"([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?"
 
-# form -> (pattern, group of year, group of month, group of day)
+# form -> (shape of the whole trimmed text, Spark date pattern, keep only the part before a space)
 DATE_FORMS = (
-    ("iso", r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", 1, 2, 3),
-    ("slash", r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$", 1, 2, 3),
-    ("slash_time", r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) " + _TIME + r"$", 1, 2, 3),
-    ("compact", r"^([0-9]{4})([0-9]{2})([0-9]{2})$", 1, 2, 3),
-    ("us", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 1, 2),
+    ("iso", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd", False),
+    ("slash", r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$", "yyyy/M/d", False),
+    ("slash_time", r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2} " + _TIME + "$", "yyyy/M/d", True),
+    ("compact", r"^[0-9]{8}$", "yyyyMMdd", False),
+    ("us", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy", False),
 )
 
 
-def _date_of(s: Column, pattern: str, y: int, m: int, d: int) -> Column:
-    iso = F.concat_ws(
-        "-",
-        F.regexp_extract(s, pattern, y),
-        F.lpad(F.regexp_extract(s, pattern, m), 2, "0"),
-        F.lpad(F.regexp_extract(s, pattern, d), 2, "0"),
+def _as_date(s: Column, pattern: str, date_part_only: bool) -> Column:
+    text = F.substring_index(s, " ", 1) if date_part_only else s
+    return F.try_to_date(text, pattern)
+
+
+def parse_date_trimmed(s: Column) -> Column:
+    """The date of already-trimmed text, or null when it fits no form or no real date."""
+    return F.coalesce(
+        *[F.when(s.rlike(shape), _as_date(s, pattern, part)) for _, shape, pattern, part in DATE_FORMS]
     )
-    # try_to_date resolves strictly: 2025-02-30 and month 13 give null.
-    return F.try_to_date(iso, "yyyy-MM-dd")
+
+
+def parse_date(c: Column | str) -> Column:
+    """Lenient parse: the date, or null for missing and unparseable text."""
+    return F.when(~is_missing(c), parse_date_trimmed(strip_ws(c)))
 
 
 def date_form(c: Column | str) -> Column:
     """Name of the form a date text uses: a DATE_FORMS name, 'missing' or 'bad'."""
     s = strip_ws(c)
     expr = F.when(is_missing(c), F.lit("missing"))
-    for name, pattern, y, m, d in DATE_FORMS:
-        expr = expr.when(s.rlike(pattern) & _date_of(s, pattern, y, m, d).isNotNull(), F.lit(name))
+    for name, shape, pattern, part in DATE_FORMS:
+        expr = expr.when(s.rlike(shape) & _as_date(s, pattern, part).isNotNull(), F.lit(name))
     return expr.otherwise(F.lit("bad"))
 
 
-def parse_date(c: Column | str) -> Column:
-    """Lenient parse: the date, or null for missing and unparseable text."""
-    s = strip_ws(c)
-    expr = None
-    for _, pattern, y, m, d in DATE_FORMS:
-        branch = _date_of(s, pattern, y, m, d)
-        expr = F.when(s.rlike(pattern), branch) if expr is None else expr.when(s.rlike(pattern), branch)
-    return F.when(~is_missing(c), expr)
-
-
 def date_fails(c: Column | str) -> Column:
     """True when a strict parse must fail: text present but not a date."""
     return ~is_missing(c) & parse_date(c).isNull()

@@ -21,9 +21,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Every character Python's str.strip() removes: Unicode white space, full-width space included.
+WHITESPACE = "".join(chr(code) for code in range(0x110000) if chr(code).isspace())
+
+
 def strip_ws(c: Column | str) -> Column:
-    """Remove surrounding Unicode white space (including full-width spaces)."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    """Remove surrounding white space, exactly the characters str.strip() removes."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def is_missing(c: Column | str) -> Column:
@@ -39,14 +43,14 @@ def null_if_missing(c: Column | str) -> Column:
     return F.when(~is_missing(c), _col(c))
 
 
-def parse_double(c: Column | str) -> Column:
+def parse_double(c: Column | str, trimmed: bool = False) -> Column:
     """Decimal text to double after trimming; null when missing or not a number."""
-    s = strip_ws(c)
+    s = _col(c) if trimmed else strip_ws(c)
     return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
 
 
-def parse_long(c: Column | str) -> Column:
+def parse_long(c: Column | str, trimmed: bool = False) -> Column:
     """Integer text (also '12.0') to bigint after trimming; null otherwise or on overflow."""
-    s = strip_ws(c)
+    s = _col(c) if trimmed else strip_ws(c)
     digits = F.regexp_extract(s, r"^([+-]?[0-9]+)", 1)
     return F.when(s.rlike(INTEGER_PATTERN), digits.try_cast("bigint"))

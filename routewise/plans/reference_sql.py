@@ -10,9 +10,11 @@ combined records and typed records.
 
 from __future__ import annotations
 
+from routewise.functions.text import WHITESPACE
 from routewise.schema import MISSING_TOKENS, METRIC_LABELS, PLAN_LABELS
 
 _TOKENS = ", ".join(f"'{t}'" for t in MISSING_TOKENS)
+_WS_SQL = " || ".join(f"chr({ord(ch)})" for ch in WHITESPACE)
 _LABEL_ROWS = ",\n    ".join(
     [f"(false, '{k}', '{v}')" for k, v in METRIC_LABELS.items()]
     + [f"(true, '{k}', '{v}')" for k, v in PLAN_LABELS.items()]
@@ -20,7 +22,7 @@ _LABEL_ROWS = ",\n    ".join(
 
 
 def _strip(x: str) -> str:
-    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    return f"trim({x}, {_WS_SQL})"
 
 
 def _missing(x: str) -> str:

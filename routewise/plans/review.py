@@ -79,15 +79,15 @@ class Review:
         """Filled rows of each drop's latest plan file, with the blamed stage."""
         latest = self.landing.manifest.filter("is_latest_plan").select("file_id")
         rows = self.landing.plan_records.join(latest, "file_id", "left_semi")
-        return fill_plan(rows).withColumn("stage", classify_stage("core_stage"))
+        return self.landing.stage(fill_plan(rows).withColumn("stage", classify_stage("core_stage")), "plan")
 
     @cached_property
     def daily_pairs(self) -> DataFrame:
-        return reports.daily_pairs(self.landing)
+        return self.landing.stage(reports.daily_pairs(self.landing), "daily_pairs")
 
     @cached_property
     def period_pairs(self) -> DataFrame:
-        return reports.period_pairs(self.landing)
+        return self.landing.stage(reports.period_pairs(self.landing), "period_pairs")
 
     @cached_property
     def snapshot(self) -> DataFrame:

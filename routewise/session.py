@@ -50,6 +50,24 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
+def ensure_checkpointing(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a shared folder; returns it.
+
+    When the cluster names no checkpoint folder, one is set under the SQL
+    warehouse folder, which is shared storage on a cluster.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = checkpoint_dir(spark)
+    if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(root)
+    spark.conf.set("spark.checkpoint.dir", root)
+    return root
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run under the shared checkpoint folder.
 

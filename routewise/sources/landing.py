@@ -8,18 +8,21 @@ records twice plans them once and Spark can reuse the exchange.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routewise.schema import DELAY_TYPES, PERF_TYPES, SNAPSHOT_TYPES
+from routewise.operators.partitioning import spread
+from routewise.session import work_dir
 from routewise.sources import manifest as mf
 from routewise.sources import records as rec
 from routewise.sources import workbooks as wb
 
 TABLES = ("source_files", "route_perf", "stage_delay", "action_plan", "all_routes", "sheet_cells")
+RECORD_TABLES = ("route_perf", "stage_delay", "action_plan", "all_routes", "sheet_cells")
 
 
 @dataclass
@@ -30,13 +33,32 @@ class Landing:
     action_plan: DataFrame
     all_routes: DataFrame
     sheet_cells: DataFrame
-    options: dict = field(default_factory=dict)
+    # Cut lineage after typing: typed records are computed once per job and
+    # later plans start from the checkpointed rows instead of the raw tables.
+    materialize: bool = True
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Landing":
+    def load(cls, spark: SparkSession, path: str, materialize: bool = True) -> "Landing":
         """Read the landing tables stored as ``<path>/<table>.parquet``."""
         frames = {t: spark.read.parquet(f"{path.rstrip('/')}/{t}.parquet") for t in TABLES}
-        return cls(**frames)
+        # Record tables feed row-by-row parsing; make sure it runs on every core.
+        for t in RECORD_TABLES:
+            frames[t] = spread(frames[t])
+        return cls(**frames, materialize=materialize)
+
+    def stage(self, df: DataFrame, name: str = "stage") -> DataFrame:
+        """Write ``df`` once as a Parquet table under the shared checkpoint folder and read it back.
+
+        Unlike ``checkpoint()``, which computes its input a second time to save
+        it, this computes the rows once; later plans start from the table and
+        get column pruning and filter pushdown on it.
+        """
+        if not self.materialize:
+            return df
+        spark = df.sparkSession
+        path = work_dir(spark, f"staged/{name}")
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
 
     # -- files -------------------------------------------------------------
     @cached_property
@@ -72,15 +94,15 @@ class Landing:
     # -- typed records -------------------------------------------------------
     @cached_property
     def perf_typed_all(self) -> DataFrame:
-        return rec.type_records(self.perf_records, PERF_TYPES)
+        return self.stage(rec.type_records(self.perf_records, PERF_TYPES), "perf_typed")
 
     @cached_property
     def delay_typed_all(self) -> DataFrame:
-        return rec.type_records(self.delay_records, DELAY_TYPES)
+        return self.stage(rec.type_records(self.delay_records, DELAY_TYPES), "delay_typed")
 
     @cached_property
     def snapshot_typed_all(self) -> DataFrame:
-        return rec.type_records(self.snapshot_records, SNAPSHOT_TYPES)
+        return self.stage(rec.type_records(self.snapshot_records, SNAPSHOT_TYPES), "snapshot_typed")
 
     @cached_property
     def perf(self) -> DataFrame:

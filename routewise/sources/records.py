@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routewise.functions.dates import parse_date
-from routewise.functions.text import null_if_missing, parse_double, parse_long
-from routewise.schema import DELAY_FIELDS, PERF_FIELDS, PLAN_FIELDS
+from routewise.functions.dates import parse_date_trimmed
+from routewise.functions.text import parse_double, parse_long, strip_ws
+from routewise.schema import DELAY_FIELDS, MISSING_TOKENS, PERF_FIELDS, PLAN_FIELDS
 
 FILE_META = ("drop_name", "horizon", "file_name", "modified_at")
 
@@ -93,23 +93,46 @@ def snapshot_records(csv_rows: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def type_records(records: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Typed columns plus ``__failures``: an array of (column, raw) parse failures."""
+    """Typed columns plus ``__failures``: an array of (column, raw) parse failures.
+
+    Runs as three narrow projections (trim once, flag missing values, parse),
+    so each raw value is trimmed and tested once and the plan stays compact.
+    """
+    keep = [c for c in records.columns if c not in types]
+    trimmed = records.select(
+        *keep, *[F.col(c) for c in types], *[strip_ws(c).alias(f"__s_{c}") for c in types]
+    )
+    flagged = trimmed.select(
+        *keep, *[F.col(c) for c in types], *[F.col(f"__s_{c}") for c in types],
+        *[
+            F.coalesce((F.col(f"__s_{c}") == "") | F.col(f"__s_{c}").isin(*MISSING_TOKENS), F.lit(True)).alias(f"__m_{c}")
+            for c in types
+        ],
+    )
     parsed = []
     failures = []
     for c, kind in types.items():
-        raw = F.col(c)
-        present = null_if_missing(raw)
+        missing = F.col(f"__m_{c}")
         if kind == "text":
-            parsed.append(present.alias(c))
+            parsed.append(F.when(~missing, F.col(c)).alias(f"__v_{c}"))
             continue
-        value = {"date": parse_date, "double": parse_double, "long": parse_long}[kind](raw)
-        parsed.append(F.when(present.isNotNull(), value).alias(c))
-        failures.append(
-            F.when(present.isNotNull() & value.isNull(), F.struct(F.lit(c).alias("column"), raw.alias("raw")))
-        )
+        trimmed = F.col(f"__s_{c}")
+        value = {
+            "date": parse_date_trimmed,
+            "double": lambda x: parse_double(x, trimmed=True),
+            "long": lambda x: parse_long(x, trimmed=True),
+        }[kind](trimmed)
+        parsed.append(F.when(~missing, value).alias(f"__v_{c}"))
+    typed = flagged.select(*keep, *[F.col(c) for c in types], *[F.col(f"__m_{c}") for c in types], *parsed)
+    out = []
+    for c, kind in types.items():
+        v = F.col(f"__v_{c}")
+        out.append(v.alias(c))
+        if kind == "text":
+            continue
+        failures.append(F.when(~F.col(f"__m_{c}") & v.isNull(), F.struct(F.lit(c).alias("column"), F.col(c).alias("raw"))))
     fail = F.filter(F.array(*failures), lambda x: x.isNotNull()) if failures else F.array()
-    keep = [c for c in records.columns if c not in types]
-    return records.select(*keep, *parsed, fail.alias("__failures"))
+    return typed.select(*keep, *out, fail.alias("__failures"))
 
 
 def kept(typed: DataFrame) -> DataFrame:

@@ -29,6 +29,11 @@ from routewise.sources import records as rec
 from routewise.sources.landing import Landing
 
 LISTING_COLUMNS = ("file_id", "drop_name", "folder", "file_name", "file_ext", "size_bytes", "modified_at")
+LISTING_SCHEMA = (
+    "file_id bigint, drop_name string, folder string, file_name string, file_ext string, "
+    "size_bytes bigint, modified_at timestamp"
+)
+LEDGER_SCHEMA = "file_id bigint, drop_name string"
 
 
 def listing_stream(spark: SparkSession, arrivals_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -50,14 +55,17 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """Rows written by earlier batches (all when ``before`` is None), or None when none exist."""
+def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame | None:
+    """Rows written by earlier batches (all when ``before`` is None), or None when none exist.
+
+    The schema is given because a batch with no rows writes no data files.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
         return None
-    df = spark.read.parquet(path)
+    df = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
     if before is not None:
         df = df.filter(F.col("batch_id") < before)
     return df
@@ -78,7 +86,7 @@ def ingest_handler(static: Landing, role: str, out_dir: str) -> Callable[[DataFr
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ledger = read_batches(spark, f"{out_dir}/files", before=batch_id)
+        ledger = read_batches(spark, f"{out_dir}/files", LEDGER_SCHEMA, before=batch_id)
         files = new_files(batch, ledger, role)
         scoped = Landing(
             source_files=files, route_perf=static.route_perf, stage_delay=static.stage_delay,

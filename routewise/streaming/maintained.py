@@ -24,12 +24,18 @@ from pyspark.sql import functions as F
 from routewise.plans.reports import build_daily_route_report
 from routewise.plans.review import Review, missing_review_inputs
 from routewise.sources.landing import Landing
-from routewise.streaming.ingest import LISTING_COLUMNS, listing_stream, read_batches, write_batch_partition
+from routewise.streaming.ingest import (
+    LISTING_COLUMNS,
+    LISTING_SCHEMA,
+    listing_stream,
+    read_batches,
+    write_batch_partition,
+)
 
 
 def arrived_files(spark: SparkSession, out_dir: str, upto: int) -> DataFrame:
     """Every listing that arrived in batches up to ``upto``; a file counts from its first arrival."""
-    ledger = read_batches(spark, f"{out_dir}/arrived").filter(F.col("batch_id") <= upto)
+    ledger = read_batches(spark, f"{out_dir}/arrived", LISTING_SCHEMA).filter(F.col("batch_id") <= upto)
     first = ledger.groupBy("file_id").agg(
         F.min_by(F.struct(*[F.col(c) for c in LISTING_COLUMNS if c != "file_id"]), F.col("batch_id")).alias("f")
     )

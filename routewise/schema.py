@@ -90,6 +90,12 @@ PLAN_LABELS = {
     "完成日期": "due_date",
 }
 
+# Header labels of a route snapshot export.
+SNAPSHOT_LABELS = {
+    "线路名称": "route",
+    "与第一差值(%)": "gap_raw",
+}
+
 PERF_FIELDS = tuple(PERF_LABELS.values())
 DELAY_FIELDS = tuple(DELAY_LABELS.values())
 PLAN_FIELDS = tuple(PLAN_LABELS.values())

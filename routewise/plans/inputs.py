@@ -143,6 +143,18 @@ def plan_rows_ordered(spark: SparkSession, path: str) -> DataFrame:
     return build_plan_rows_ordered(Landing.load(spark, path))
 
 
+def perf_quarantined_records(spark: SparkSession, path: str) -> DataFrame:
+    return perf_quarantine(Landing.load(spark, path))
+
+
+def delay_quarantined_records(spark: SparkSession, path: str) -> DataFrame:
+    return delay_quarantine(Landing.load(spark, path))
+
+
+def snapshot_quarantined_records(spark: SparkSession, path: str) -> DataFrame:
+    return snapshot_quarantine(Landing.load(spark, path))
+
+
 def parse_report_dates(spark: SparkSession, path: str) -> DataFrame:
     return build_parse_report_dates(Landing.load(spark, path))
 

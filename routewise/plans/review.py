@@ -406,6 +406,10 @@ def reported_gap_text(spark: SparkSession, path: str) -> DataFrame:
     return build_reported_gap_text(Landing.load(spark, path))
 
 
+def reported_gap_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    return Review(Landing.load(spark, path)).reported_gap_quarantine()
+
+
 def province_review(spark: SparkSession, path: str) -> DataFrame:
     return build_province_review(Landing.load(spark, path))
 

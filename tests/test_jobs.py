@@ -16,7 +16,7 @@ from tests.landing_fixtures import worked_example
 
 
 def _table(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda row: tuple((v is None, str(v)) for v in row))
 
 
 def test_upsert_is_order_and_batch_independent_and_idempotent(spark, scratch):

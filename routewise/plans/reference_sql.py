@@ -316,7 +316,7 @@ PLAN_FILL_DOWN = PREFIX + f"""
   SELECT * FROM manifest WHERE is_latest_plan
 ), wb_plan_rows AS (
   SELECT b.file_id, unnest(range(b.header_row + 1, m.max_row + 1)) AS src_row
-  FROM books b JOIN (SELECT file_id, max(row_no) AS max_row FROM cells GROUP BY file_id) m USING (file_id)
+  FROM books b JOIN (SELECT file_id, max(row_no) AS max_row FROM sheet_cells WHERE sheet_active GROUP BY file_id) m USING (file_id)
   WHERE b.is_plan AND b.file_id IN (SELECT file_id FROM headers)
 ), plan_records AS (
   SELECT file_id, src_row, {", ".join(_PLAN_FIELDS)} FROM action_plan

@@ -90,7 +90,13 @@ def workbook_layout(sheet_rows: DataFrame, manifest: DataFrame) -> DataFrame:
     headers = header_map(cells).groupBy("file_id").agg(
         F.array_sort(F.collect_list(F.struct("col_order", "field"))).alias("columns")
     )
-    extent = cells.groupBy("file_id").agg(F.max("row_no").alias("max_row"), F.first("header_row").alias("header_row"))
+    # Rows stored without cells still count as used rows, so the extent comes from the rows.
+    extent = (
+        sheet_rows.filter(F.col("sheet_active"))
+        .join(workbook_files(manifest), "file_id")
+        .groupBy("file_id")
+        .agg(F.max("row_no").alias("max_row"), F.first("header_row").alias("header_row"))
+    )
     return headers.join(extent, "file_id").select(
         "file_id", "header_row", "max_row", F.transform("columns", lambda c: c["field"]).alias("fields")
     )

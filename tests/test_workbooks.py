@@ -56,6 +56,7 @@ def _books(spark):
         (11, "Sheet1", True, 2, [cell("A", "省区"), cell("B", "GPT展示日期"), cell("C", "城市线路名称"), cell("D", "改善举措")]),
         (11, "Sheet1", True, 3, [cell("A", "P1"), cell("B", "2025/3/1"), cell("C", "A-B"), cell("D", 'add "one", truck\nnow')]),
         (11, "Sheet1", True, 5, [cell("C", "A-C")]),
+        (11, "Sheet1", True, 6, []),
         (12, "说明", True, 1, [cell("A", "说明")]),
         (12, "Sheet1", False, 1, [cell("A", "日期")]),
         (13, "Sheet1", True, 1, [cell("A", "日期")]),
@@ -83,13 +84,13 @@ def test_workbook_fields_and_rejects(spark):
 def test_plan_records_keep_blank_rows(spark):
     landing = _books(spark)
     rows = sorted((r.src_row, r.province, r.route) for r in inputs.build_plan_rows_ordered(landing).collect())
-    assert rows == [(3, "P1", "A-B"), (4, None, None), (5, None, "A-C")]
+    assert rows == [(3, "P1", "A-B"), (4, None, None), (5, None, "A-C"), (6, None, None)]
 
 
 def test_staged_csv_reads_back_to_the_same_values(spark, scratch):
     landing = _books(spark)
     written = {r.file_id: (r.records, r.fields) for r in export.stage_workbooks(landing, f"{scratch}/csv").collect()}
-    assert written == {10: (2, 3), 11: (3, 4)}
+    assert written == {10: (2, 3), 11: (4, 4)}
     folder = os.path.join(scratch, "csv", "file_id=11")
     parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
     text = "".join(open(os.path.join(folder, p), encoding="utf-8").read() for p in parts)
@@ -100,6 +101,7 @@ def test_staged_csv_reads_back_to_the_same_values(spark, scratch):
     assert records[1] == ["P1", "2025/3/1", "A-B", 'add "one", truck\nnow']
     assert records[2] == ["", "", "", ""]
     assert records[3] == ["", "", "A-C", ""]
+    assert records[4] == ["", "", "", ""]
 
 
 def _xlsx_bytes() -> bytes:

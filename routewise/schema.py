@@ -133,6 +133,51 @@ REVIEW_COLUMNS = (
     "review_delay_share",
 )
 
+# Header labels of the route report as the spreadsheets print them; each stage's share
+# label is its count label without the last three characters, plus "占比".
+ROUTE_REPORT_LABELS = {
+    "report_date": "日期",
+    "origin_city": "揽收城市",
+    "dest_city": "签收城市",
+    "route": "城市线路",
+    "top3_stages": "延误量最大3环节",
+    "standard": "标准时效",
+    "attainment_pct": "达成率(%)",
+    "gap_pct": "与第一差值(%)",
+    "impact_qty": "影响量",
+    "unmet_qty": "线路未达成量",
+    **{f"{name}_qty": count for name, count, _, _ in STAGES},
+    **{f"{name}_share": count[:-3] + "占比" for name, count, _, _ in STAGES},
+}
+
+# Header labels of the province review as the spreadsheets print them.
+REVIEW_LABELS = {
+    "province": "省区",
+    "report_date": "GPT展示日期",
+    "route": "城市线路名称",
+    "reported_gap": "与第一差值",
+    "verified_gap": "与第一差值（核实）",
+    "reported_unmet_qty": "未达成量",
+    "verified_unmet_qty": "未达成量（核实）",
+    "reported_delay_qty": "延误量",
+    "verified_delay_qty": "延误量（核实）",
+    "reported_delay_share": "延误占比",
+    "verified_delay_share": "延误占比（核实）",
+    "core_stage": "核心影响环节",
+    "site": "主要点位",
+    "measure": "改善举措",
+    "department": "责任部门",
+    "owner": "责任人",
+    "due_date": "完成日期",
+    "review_status": "结果（复盘）",
+    "full_gap": "与第一差值（全量）",
+    "gap_change": "差值变化",
+    "review_gap": "与第一差值（复盘）",
+    "review_unmet_qty": "未达成量（复盘）",
+    "review_delay_qty": "延误量（复盘）",
+    "review_delay_share": "延误占比（复盘）",
+}
+
 # Names of the three outputs of a review bundle: province summary, daily and period report.
 BUNDLE_OUTPUTS = {
     "review": "省区汇总",

@@ -132,3 +132,15 @@ def test_report_plans_stay_in_the_jvm(spark):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
         assert "SinglePartition" not in plan
+
+
+def test_bundle_can_use_the_spreadsheet_labels(spark, scratch):
+    landing = worked_example(spark, materialize=True)
+    out = f"{scratch}/labelled"
+    export.export_review_bundle(spark, landing, out, source_labels=True)
+    daily = _read_csv_folder(f"{out}/drop_name=d1/output=单日-GPT")
+    assert daily[0][:5] == ["日期", "揽收城市", "签收城市", "城市线路", "延误量最大3环节"]
+    assert daily[0][-2:] == ["网点派签延误量", "网点派签占比"]
+    summary = _read_csv_folder(f"{out}/drop_name=d1/output=省区汇总")
+    assert summary[0][:5] == ["src_row", "省区", "GPT展示日期", "城市线路名称", "与第一差值"]
+    assert summary[0][-1] == "延误占比（复盘）"

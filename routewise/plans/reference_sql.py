@@ -416,3 +416,186 @@ SELECT drop_name, src_row, province, plan_date AS report_date, route,
        review_gap, review_unmet_qty, review_delay_qty, review_delay_share
 FROM full_rows
 """
+
+
+def _form(x: str) -> str:
+    s = _strip(x)
+    t = "([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?"
+    shapes = (
+        ("iso", "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+        ("slash", "^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"),
+        ("slash_time", f"^[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}} {t}$"),
+        ("compact", "^[0-9]{8}$"),
+        ("us", "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
+    )
+    whens = " ".join(f"WHEN regexp_full_match({s}, '{p}') AND {_date(x)} IS NOT NULL THEN '{n}'" for n, p in shapes)
+    return f"(CASE WHEN {_missing(x)} THEN 'missing' {whens} ELSE 'bad' END)"
+
+
+_PLAN_CTES = PLAN_FILL_DOWN.rsplit("SELECT drop_name, src_row, province, report_date,", 1)[0]
+_PERF_VALUE_COLS = ("origin_city", "dest_city", "standard", "attainment_pct", "gap_pct", "impact_qty")
+_DELAY_VALUE_COLS = ("top3_stages", "unmet_qty", *_QTY)
+
+QUARANTINED_VALUES = PREFIX + " SELECT input, \"column\", raw, count(*) AS records FROM (" + " UNION ALL ".join(
+    [f"SELECT 'perf' AS input, '{c}' AS \"column\", {c} AS raw FROM perf_records WHERE {_fails(c, k)}"
+     for c, k in _PERF_TYPES.items() if k != "text"]
+    + [f"SELECT 'delay', '{c}', {c} FROM delay_records WHERE {_fails(c, k)}" for c, k in _DELAY_TYPES.items() if k != "text"]
+    + [f"SELECT 'snapshot', 'gap_raw', gap_raw FROM all_routes WHERE {_fails('gap_raw', 'double')}"]
+) + ") GROUP BY ALL"
+
+_DATE_TEXTS = """
+  SELECT file_id, report_date FROM perf_records
+  UNION ALL SELECT file_id, report_date FROM delay_records
+  UNION ALL SELECT r.file_id, r.report_date FROM plan_records r JOIN manifest m USING (file_id) WHERE m.readable AND m.is_plan
+"""
+
+PARSE_REPORT_DATES = _PLAN_CTES + f"""
+SELECT raw, (CASE WHEN {_missing('raw')} THEN NULL ELSE {_date('raw')} END) AS parsed, {_missing('raw')} AS missing,
+       ({_missing('raw')} OR {_date('raw')} IS NOT NULL) AS strict_ok
+FROM (SELECT DISTINCT report_date AS raw FROM ({_DATE_TEXTS}) WHERE report_date IS NOT NULL)
+"""
+
+DATE_FORMAT_PROFILE = _PLAN_CTES + f"""
+SELECT file_id, {_form('report_date')} AS form, count(*) AS records FROM ({_DATE_TEXTS}) GROUP BY ALL
+"""
+
+DUPLICATE_METRIC_KEYS = PREFIX + f"""
+SELECT * FROM (
+  SELECT drop_name, 'perf' AS input, horizon, report_date, route, count(*) AS records,
+         count(DISTINCT file_id) AS files,
+         count(DISTINCT {{{", ".join(f"'{c}': {c}" for c in _PERF_VALUE_COLS)}}}) > 1 AS conflicting
+  FROM perf GROUP BY drop_name, horizon, report_date, route
+  UNION ALL
+  SELECT drop_name, 'delay', horizon, report_date, route, count(*), count(DISTINCT file_id),
+         count(DISTINCT {{{", ".join(f"'{c}': {c}" for c in _DELAY_VALUE_COLS)}}}) > 1
+  FROM delay GROUP BY drop_name, horizon, report_date, route
+) WHERE records > 1
+"""
+
+_PERIOD_KEYED = "(SELECT * FROM perf WHERE horizon = 'period' AND report_date IS NOT NULL AND route IS NOT NULL)"
+
+LATE_RESTATEMENTS = PREFIX + f"""
+, per_file AS (
+  SELECT drop_name, report_date, route, file_id, any_value(modified_at) AS modified_at,
+         any_value(file_name) AS file_name, arg_max({{'v': attainment_pct}}, src_row).v AS attainment_pct
+  FROM {_PERIOD_KEYED} GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER w_first AS rf, row_number() OVER w_last AS rl, count(*) OVER (PARTITION BY drop_name, report_date, route) AS files
+  FROM per_file
+  WINDOW w_first AS (PARTITION BY drop_name, report_date, route ORDER BY modified_at, file_name, file_id),
+         w_last AS (PARTITION BY drop_name, report_date, route ORDER BY modified_at DESC, file_name DESC, file_id DESC)
+)
+SELECT f.drop_name, f.report_date, f.route, f.files, f.file_id AS first_file_id, l.file_id AS last_file_id,
+       f.attainment_pct AS first_attainment, l.attainment_pct AS last_attainment
+FROM ranked f JOIN ranked l USING (drop_name, report_date, route)
+WHERE f.rf = 1 AND l.rl = 1 AND f.files >= 2
+"""
+
+_LATEST = f"""
+  SELECT drop_name, report_date, route,
+         arg_max({{'v': gap_pct}}, (modified_at, file_name, file_id, src_row)).v AS gap_pct
+  FROM {_PERIOD_KEYED} GROUP BY ALL
+"""
+
+WORST_ROUTES_TOP10 = PREFIX + f"""
+SELECT drop_name, report_date, CAST(rank AS INTEGER) AS rank, route, gap_pct FROM (
+  SELECT *, row_number() OVER (PARTITION BY drop_name, report_date ORDER BY gap_pct, route) AS rank
+  FROM ({_LATEST}) WHERE gap_pct IS NOT NULL
+) WHERE rank <= 10
+"""
+
+ROUTE_FAILURE_STREAKS = PREFIX + f"""
+, days AS (SELECT DISTINCT drop_name, route, report_date FROM {_PERIOD_KEYED}),
+runs AS (
+  SELECT drop_name, route, min(report_date) AS s, max(report_date) AS e, count(*) AS n
+  FROM (SELECT *, report_date - CAST(row_number() OVER (PARTITION BY drop_name, route ORDER BY report_date) AS INTEGER) AS island FROM days)
+  GROUP BY drop_name, route, island
+)
+SELECT drop_name, route, n AS longest_streak, s AS streak_start, e AS streak_end FROM (
+  SELECT *, row_number() OVER (PARTITION BY drop_name, route ORDER BY n DESC, s) AS k FROM runs
+) WHERE k = 1
+"""
+
+SNAPSHOT_VERSION_CHANGES = PREFIX + f"""
+, versions AS (
+  SELECT file_id, drop_name, row_number() OVER (PARTITION BY drop_name ORDER BY file_name DESC, modified_at DESC, file_id DESC) AS v
+  FROM manifest WHERE readable AND is_snapshot
+), rows AS (
+  SELECT s.drop_name, {_text('a.route')} AS route, a.src_row, v.v, {_typed('a.gap_raw', 'double')} / 10000.0 AS gap
+  FROM all_routes a JOIN versions v USING (file_id) JOIN manifest s USING (file_id)
+  WHERE v.v <= 2 AND NOT {_fails('a.gap_raw', 'double')}
+)
+SELECT drop_name, route, latest_gap, previous_gap, latest_gap - previous_gap AS change FROM (
+  SELECT drop_name, route,
+         (arg_min({{'g': gap}}, src_row) FILTER (WHERE v = 1)).g AS latest_gap,
+         (arg_min({{'g': gap}}, src_row) FILTER (WHERE v = 2)).g AS previous_gap
+  FROM rows WHERE route IS NOT NULL GROUP BY ALL
+)
+"""
+
+_FILLED_PLAN = _PLAN_CTES + f"""
+, plan AS (
+  SELECT drop_name, src_row, province, route, core_stage, {_STAGE_CASE} AS stage FROM filled
+)
+"""
+
+PLAN_STAGE_CLASS = _FILLED_PLAN + "SELECT drop_name, src_row, stage FROM plan"
+
+PLAN_STAGE_MENTIONS = _FILLED_PLAN + "SELECT drop_name, src_row, " + ", ".join(
+    f"coalesce(contains(core_stage, '{k}'), false) AS mentions_{s}"
+    for s, k in (("routing", "路由"), ("handover", "交件"), ("outbound", "出港"), ("linehaul", "运输"),
+                 ("inbound", "进港"), ("delivery", "派签"))
+) + " FROM plan"
+
+PLAN_STAGE_LOAD = _FILLED_PLAN + """
+SELECT drop_name, province, stage, count(*) AS plan_rows, count(DISTINCT route) AS routes FROM plan GROUP BY ALL
+"""
+
+REVIEW_STATUS_SUMMARY = f"""
+SELECT drop_name, province, count(DISTINCT src_row) AS plan_rows,
+       count(DISTINCT src_row) FILTER (WHERE review_status = '消除') AS eliminated,
+       count(DISTINCT src_row) FILTER (WHERE review_status <> '消除') AS still_failing
+FROM ({PROVINCE_REVIEW}) GROUP BY ALL
+"""
+
+ELIMINATED_PLAN_ROUTES = _FILLED_PLAN + """
+, daily AS (SELECT DISTINCT drop_name, route FROM pairs WHERE horizon = 'daily')
+SELECT p.drop_name, p.route, count(DISTINCT p.src_row) AS plan_rows
+FROM plan p WHERE p.route IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM daily d WHERE d.drop_name = p.drop_name AND d.route IS NOT DISTINCT FROM p.route)
+GROUP BY ALL
+"""
+
+_TOP3 = ("路由", "网点交件", "中心出港操作", "干线运输", "中心进港操作", "网点派签")
+
+TOP3_STAGE_CHECK = PREFIX + f"""
+, parts AS (
+  SELECT file_id, src_row, top3_stages, list_transform(string_split(top3_stages, ','), lambda x: trim(x)) AS p,
+         [{", ".join(f"coalesce({q}, 0)" for q in _QTY)}] AS counts
+  FROM delay
+), named AS (
+  SELECT *, list_distinct(list_filter(p, lambda x: list_contains([{", ".join(f"'{t}'" for t in _TOP3)}], x))) AS known,
+         [{", ".join(f"list_contains(p, '{t}')" for t in _TOP3)}] AS hit
+  FROM parts
+)
+SELECT file_id, src_row, CAST(coalesce(len(known), 0) AS INTEGER) AS named,
+       CASE WHEN top3_stages IS NULL THEN NULL
+            ELSE len(known) = 3 AND len(known) = len(list_filter(p, lambda x: list_contains([{", ".join(f"'{t}'" for t in _TOP3)}], x)))
+                 AND len(p) = len(list_filter(p, lambda x: list_contains([{", ".join(f"'{t}'" for t in _TOP3)}], x)))
+                 AND coalesce(list_min(list_filter(counts, lambda c, i: hit[i])), 9e18)
+                     >= coalesce(list_max(list_filter(counts, lambda c, i: NOT hit[i])), -9e18)
+       END AS matches
+FROM named
+"""
+
+UNMATCHED_PERF_ROWS = PREFIX + """
+SELECT p.file_id, p.src_row, p.drop_name, p.horizon, p.report_date, p.route FROM perf p
+WHERE NOT EXISTS (SELECT 1 FROM delay d WHERE d.drop_name = p.drop_name AND d.horizon = p.horizon
+                  AND d.report_date IS NOT DISTINCT FROM p.report_date AND d.route IS NOT DISTINCT FROM p.route)
+"""
+
+ORPHAN_DELAY_ROWS = PREFIX + """
+SELECT d.file_id, d.src_row, d.drop_name, d.horizon, d.report_date, d.route, d.unmet_qty FROM delay d
+WHERE NOT EXISTS (SELECT 1 FROM perf p WHERE d.drop_name = p.drop_name AND d.horizon = p.horizon
+                  AND d.report_date IS NOT DISTINCT FROM p.report_date AND d.route IS NOT DISTINCT FROM p.route)
+"""

@@ -70,6 +70,11 @@ class Landing:
     def workbook_fields(self) -> DataFrame:
         return wb.workbook_fields(self.sheet_cells, self.manifest)
 
+    @cached_property
+    def workbook_rows(self) -> DataFrame:
+        """``workbook_fields`` written once per job: perf, delay and plan records all read it."""
+        return self.stage(self.workbook_fields, "workbook_fields")
+
     @cached_property
     def workbook_layout(self) -> DataFrame:
         return wb.workbook_layout(self.sheet_cells, self.manifest)
@@ -77,15 +82,15 @@ class Landing:
     # -- raw records ---------------------------------------------------------
     @cached_property
     def perf_records(self) -> DataFrame:
-        return rec.perf_records(self.route_perf, self.workbook_fields, self.manifest)
+        return rec.perf_records(self.route_perf, self.workbook_rows, self.manifest)
 
     @cached_property
     def delay_records(self) -> DataFrame:
-        return rec.delay_records(self.stage_delay, self.workbook_fields, self.manifest)
+        return rec.delay_records(self.stage_delay, self.workbook_rows, self.manifest)
 
     @cached_property
     def plan_records(self) -> DataFrame:
-        return rec.plan_records(self.action_plan, self.workbook_fields, self.workbook_layout, self.manifest)
+        return rec.plan_records(self.action_plan, self.workbook_rows, self.workbook_layout, self.manifest)
 
     @cached_property
     def snapshot_records(self) -> DataFrame:

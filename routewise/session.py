@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -79,3 +79,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = ensure_checkpoint_dir(spark, f"{warehouse.rstrip('/')}/_checkpoints")
     return f"{root.rstrip('/')}/routewise/{name}/{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back.
+
+    Later plans read the stored rows: nothing is computed twice, the lineage is
+    short, and a lost executor costs only the reads it was doing. The folder is
+    removed when the application ends.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    return spark.read.schema(df.schema).parquet(path)

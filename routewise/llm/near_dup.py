@@ -24,6 +24,10 @@ from routewise.session import stage
 BANDS, ROWS = 25, 5
 #: Registers grow by one when the least hash value shrinks by this factor.
 STEP = 1.05
+#: Rounds in which each bucket's members are compared with one of them, before those still apart are compared in pairs.
+CENTRE_ROUNDS = 2
+#: Most entries of the table that tells which texts are worth a second look.
+MOST_SLOTS = (1 << 26) - 5
 #: Estimates may fall short of the true similarity by this much before a pair is dropped (5 standard errors).
 SLACK = 0.18
 
@@ -87,19 +91,30 @@ def _sketches(documents: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _sets(documents: DataFrame, size: int) -> DataFrame:
-    """(node, shingles) of every row: the full sorted shingle set."""
+def _sets(documents: DataFrame, size: int, nodes: DataFrame) -> DataFrame:
+    """(node, shingles): the full sorted shingle sets of all documents named in ``nodes``, and maybe of some more.
+
+    Texts aren't shuffled. A table of doc_id remainders, 8 MB at most, tells
+    which to leave out; the larger the corpus, the more others come along.
+    """
+    slots = min(8 * nodes.count() + 61, MOST_SLOTS)
+    slot = nodes.select(F.pmod("node", F.lit(slots)).alias("slot"))
+    taken = slot.selectExpr("slot DIV 8 AS at", "shiftleft(1, CAST(slot % 8 AS INT)) AS bit")
+    taken = taken.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(slots // 8 + 1, dtype=np.uint8)
+    bits[taken.column("at").to_numpy()] = taken.column("bits").to_numpy()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            slot = batch.column("doc_id").to_numpy() % slots
+            for part in slices(batch.filter(pa.array(bits[slot // 8] >> (slot % 8) & 1 == 1)), "text"):
                 hashes, offsets = words(part.column("text"))
                 sets = [shingles(hashes[lo:hi], size).view(np.int64) for lo, hi in zip(offsets[:-1], offsets[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"]
                 )
 
-    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
+    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id IS NOT NULL").mapInArrow(
         run, "node bigint, shingles array<bigint>"
     )
 
@@ -120,17 +135,21 @@ def _likely(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
     return pairs.select("a", "b", "ra", "rb", "na", "nb").mapInArrow(run, "a bigint, b bigint").distinct()
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full shingle sets overlap by ``percent`` of their union or more."""
-    pairs = stage(pairs, "near_dup_pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = stage(_sets(documents.join(wanted, "doc_id", "left_semi"), size), "near_dup_sets")
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
     both = both.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b")
     shared = F.size(F.array_intersect("sa", "sb"))
     return both.where(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
 
 
+def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of those buckets that still hold more than one group, with their group as ``component``."""
+    members = members.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    spread = members.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    return stage(members.join(spread.select("bucket"), "bucket", "left_semi"), "near_dup_members")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -144,11 +163,12 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     without doc_id links with nothing, has a null component and is kept. Other
     columns are ignored. An empty table gives an empty result.
 
-    Equal sets are merged before anything is compared. In each bucket of
-    documents that share a band, all are first compared with one centre, the
-    set with the most copies; only members that this leaves in different
-    groups are then compared with each other. So a group of many near copies
-    costs about one comparison per member, and no link between groups is lost.
+    Equal sets are merged before anything is compared. Documents that share a
+    band form a bucket, and all of its members are compared with one of them:
+    first with the set that has the most copies, then with one drawn by hash.
+    A bucket is done when its members are in one group. What is still apart
+    after a few rounds is compared in pairs. So a group of many near copies
+    costs a few comparisons per member, and no link between groups is lost.
     """
     documents = documents.select("doc_id", "text")
     sketches = stage(_sketches(documents, shingle_words), "near_dup_sketches")
@@ -161,28 +181,29 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     band = F.expr(f"explode(transform(sequence(0, {BANDS - 1}), i -> xxhash64(i, substring(registers, i * {width} + 1, {width}))))")
     buckets = nodes.select("node", "copies", band.alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stage(buckets.join(shared, "bucket", "left_semi"), "near_dup_buckets")
-    centres = members.groupBy("bucket").agg(F.max(F.struct("copies", -F.col("node"))).alias("c"))
-    centred = members.join(centres.select("bucket", (-F.col("c.col2")).alias("centre")), "bucket")
-    centred = stage(centred.select("bucket", "node", "centre"), "near_dup_centres")
-
-    least = percent / 100 - SLACK
-    stars = centred.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
-    links = stage(_confirmed(_likely(stars, nodes, least), documents, shingle_words, percent), "near_dup_links")
-    groups = connected_components(links)
-
-    labelled = centred.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = labelled.where("node <> centre").groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-    open_ = labelled.where("node <> centre").join(split.where("x <> y").select("bucket"), "bucket", "left_semi")
-    open_ = stage(open_, "near_dup_open")
-    left = open_.select("bucket", F.col("node").alias("a"), F.col("component").alias("x"))
-    right = open_.select("bucket", F.col("node").alias("b"), F.col("component").alias("y"))
-    rest = left.join(right, "bucket").where("x < y").select("a", "b").distinct()
-    more = _confirmed(_likely(rest, nodes, least), documents, shingle_words, percent)
+    members = stage(buckets.join(shared, "bucket", "left_semi").withColumn("component", F.col("node")), "near_dup_members")
+    sets = stage(_sets(documents, shingle_words, members.select("node").distinct()), "near_dup_sets")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        likely = _likely(pairs.distinct(), nodes, percent / 100 - SLACK)
+        return stage(_confirmed(likely, sets, percent), "near_dup_links")
+
+    links = documents.sparkSession.createDataFrame([], "a bigint, b bigint")
+    for turn in range(CENTRE_ROUNDS):
+        order = F.xxhash64("bucket", "node", F.lit(turn)) if turn else F.col("copies")
+        centres = members.groupBy("bucket").agg(F.max(F.struct(order.alias("order"), -F.col("node"))).alias("c"))
+        centred = members.join(centres.select("bucket", (-F.col("c.col2")).alias("centre")), "bucket")
+        links = links.unionByName(linked(centred.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b"))))
+        members = _still_apart(centred.where("node <> centre").drop("centre"), connected_components(links))
+        if members.isEmpty():
+            break
+    left = members.select("bucket", F.col("node").alias("a"), F.col("component").alias("x"))
+    right = members.select("bucket", F.col("node").alias("b"), F.col("component").alias("y"))
+    links = links.unionByName(linked(left.join(right, "bucket").where("x < y").select("a", "b")))
 
     copies = sketches.where("n_shingles > 0").join(nodes.select("set_key", "node"), "set_key").where("doc_id <> node")
     copies = copies.select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    groups = connected_components(links.unionByName(more).unionByName(copies)).withColumnRenamed("node", "doc_id")
+    groups = connected_components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
     found = sketches.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
     found = found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

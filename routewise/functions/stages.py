@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from routewise.functions.percent import ratio_text
+from routewise.functions.text import strip_ws
 from routewise.schema import STAGE_KEYWORDS, STAGE_NAMES, STAGE_PRIORITY, STAGE_TOP3_LABELS
 
 
@@ -69,7 +70,7 @@ def pick_stage(stage: Column | str, values: dict[str, Column]) -> Column:
 def top3_named(text: Column | str) -> Column:
     """Number of distinct known stage labels in comma-separated text."""
     labels = F.array(*[F.lit(STAGE_TOP3_LABELS[s]) for s in STAGE_NAMES])
-    parts = F.transform(F.split(_col(text), ","), lambda p: F.trim(p))
+    parts = F.transform(F.split(_col(text), ","), strip_ws)
     found = F.size(F.array_distinct(F.filter(parts, lambda p: F.array_contains(labels, p))))
     return F.coalesce(found, F.lit(0)).cast("int")
 
@@ -82,7 +83,7 @@ def top3_matches(text: Column | str) -> Column:
     """
     t = _col(text)
     labels = F.array(*[F.lit(STAGE_TOP3_LABELS[s]) for s in STAGE_NAMES])
-    parts = F.transform(F.split(t, ","), lambda p: F.trim(p))
+    parts = F.transform(F.split(t, ","), strip_ws)
     all_known = F.forall(parts, lambda p: F.array_contains(labels, p))
     valid = all_known & (top3_named(t) == 3)
     counts = {s: F.coalesce(F.col(f"{s}_qty"), F.lit(0).cast("bigint")) for s in STAGE_NAMES}

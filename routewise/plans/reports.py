@@ -4,8 +4,8 @@ The daily and period reports are one left join of typed perf records to typed
 delay records on (drop, horizon, date, route), with null keys matching each
 other, followed by one projection that renders percent text. The period
 report keeps only dates present in both period inputs of the drop: a
-semi-join against the (small, distinct) common-date set replaces the
-reference's serial loop over dates, so every date is joined in one pass.
+semi-join against the (small, distinct) common-date set lets every date be
+joined in one pass.
 Duplicate keys multiply rows on purpose; nothing is rolled up.
 """
 

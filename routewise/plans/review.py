@@ -18,6 +18,8 @@ right keys multiply them, as the review defines.
 
 from __future__ import annotations
 
+import warnings
+
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -220,12 +222,14 @@ def missing_review_inputs(manifest: DataFrame, needs: tuple[str, ...]) -> DataFr
 
 
 def check_review_inputs(landing: Landing) -> None:
-    """Raise ValueError naming each drop that lacks a plan or a snapshot file."""
+    """Warn of each drop that lacks a plan or a snapshot file; raise ValueError if all do."""
     gaps = missing_review_inputs(landing.manifest, ("plan", "snapshot")).filter(F.col("missing") != "")
-    bad = gaps.limit(20).collect()
-    if bad:
-        listed = "; ".join(f"{r.drop_name}: missing input: {r.missing}" for r in bad)
+    bad = gaps.orderBy("drop_name").collect()
+    listed = "; ".join(f"{r.drop_name}: missing input: {r.missing}" for r in bad)
+    if bad and len(bad) == landing.manifest.select("drop_name").distinct().count():
         raise ValueError(f"province review cannot run: {listed}")
+    if bad:
+        warnings.warn(f"no province review for {listed}", stacklevel=2)
 
 
 # -- builders for the single-step queries --------------------------------------------
@@ -286,8 +290,10 @@ def build_reported_gap_text(landing: Landing) -> DataFrame:
 
 
 def build_province_review(landing: Landing) -> DataFrame:
+    """The review of every drop that has its plan and snapshot; the others are named in a warning."""
     check_review_inputs(landing)
-    return Review(landing).province_review()
+    ready = missing_review_inputs(landing.manifest, ("plan", "snapshot")).filter(F.col("missing") == "")
+    return Review(landing).province_review().join(ready.select("drop_name"), "drop_name", "left_semi")
 
 
 def build_review_status_summary(landing: Landing) -> DataFrame:

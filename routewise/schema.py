@@ -133,8 +133,7 @@ REVIEW_COLUMNS = (
     "review_delay_share",
 )
 
-# Header labels of the route report as the spreadsheets print them; each stage's share
-# label is its count label without the last three characters, plus "占比".
+# Header labels of the route report as the spreadsheets print them.
 ROUTE_REPORT_LABELS = {
     "report_date": "日期",
     "origin_city": "揽收城市",
@@ -147,7 +146,12 @@ ROUTE_REPORT_LABELS = {
     "impact_qty": "影响量",
     "unmet_qty": "线路未达成量",
     **{f"{name}_qty": count for name, count, _, _ in STAGES},
-    **{f"{name}_share": count[:-3] + "占比" for name, count, _, _ in STAGES},
+    "routing_share": "路由占比",
+    "handover_share": "网点交件占比",
+    "outbound_share": "中心出港操作占比",
+    "linehaul_share": "干线运输占比",
+    "inbound_share": "中心进港操作占比",
+    "delivery_share": "网点派签占比",
 }
 
 # Header labels of the province review as the spreadsheets print them.

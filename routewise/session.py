@@ -8,6 +8,7 @@ when it is unset, which is what tests and local runs need.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +82,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/routewise/{name}/{uuid.uuid4().hex}"
 
 
+def output_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder that takes a job's output for one landing: the same on every run, so a rerun replaces it."""
+    key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_dir(spark, name).rpartition('/')[0]}/{key}"
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 

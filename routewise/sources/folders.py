@@ -38,9 +38,6 @@ from routewise.sources.landing import Landing
 from routewise.sources.records import pivot_fields
 from routewise.sources.xlsx import decode_workbooks, file_name_of
 
-# Widest record a landing CSV may have; extra fields are ignored.
-MAX_CSV_FIELDS = 64
-
 
 def canonical_path(path: Column) -> Column:
     """A path without scheme or authority and with percent-escapes undone.
@@ -88,7 +85,11 @@ def csv_fields(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
 
     ``files`` has ``file_id``, ``is_plan`` and ``is_snapshot`` per file to read.
     """
-    schema = ", ".join(f"c{i} string" for i in range(MAX_CSV_FIELDS))
+    # A header lies on one line, so no label comes after more commas than the fullest line has.
+    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(root)
+    commas = F.length("value") - F.length(F.replace(F.col("value"), F.lit(","), F.lit("")))
+    width = (lines.agg(F.max(commas)).first()[0] or 0) + 1
+    schema = ", ".join(f"c{i} string" for i in range(width))
     raw = (
         spark.read.schema(schema)
         .option("header", "false")
@@ -109,7 +110,7 @@ def csv_fields(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
     )
     cells = records.select(
         "file_id", "src_row", "header_row", "is_plan", "is_snapshot",
-        F.posexplode(F.array(*[F.col(f"c{i}") for i in range(MAX_CSV_FIELDS)])).alias("pos", "value"),
+        F.posexplode(F.array(*[F.col(f"c{i}") for i in range(width)])).alias("pos", "value"),
     )
     label = strip_ws(F.col("value"))
     field = (

@@ -8,7 +8,7 @@ records twice plans them once and Spark can reuse the exchange.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from routewise.schema import DELAY_TYPES, PERF_TYPES, SNAPSHOT_TYPES
 from routewise.operators.partitioning import spread
-from routewise.session import work_dir
+from routewise.session import stage
 from routewise.sources import manifest as mf
 from routewise.sources import records as rec
 from routewise.sources import workbooks as wb
@@ -36,6 +36,7 @@ class Landing:
     # Cut lineage after typing: typed records are computed once per job and
     # later plans start from the checkpointed rows instead of the raw tables.
     materialize: bool = True
+    horizons: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, materialize: bool = True) -> "Landing":
@@ -51,14 +52,12 @@ class Landing:
 
         Unlike ``checkpoint()``, which computes its input a second time to save
         it, this computes the rows once; later plans start from the table and
-        get column pruning and filter pushdown on it.
+        get column pruning and filter pushdown on it. The table goes when the
+        application ends.
         """
         if not self.materialize:
             return df
-        spark = df.sparkSession
-        path = work_dir(spark, f"staged/{name}")
-        df.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
+        return stage(df, f"staged/{name}")
 
     # -- files -------------------------------------------------------------
     @cached_property
@@ -122,8 +121,16 @@ class Landing:
     def snapshot(self) -> DataFrame:
         return rec.kept(self.snapshot_typed_all)
 
+    def _typed_horizon(self, records: DataFrame, types: dict[str, str], horizon: str, name: str) -> DataFrame:
+        """Kept typed records of one horizon; records of the other are never parsed."""
+        key = f"{name}_{horizon}"
+        if key not in self.horizons:
+            chosen = records.filter(F.col("horizon") == horizon)
+            self.horizons[key] = rec.kept(self.stage(rec.type_records(chosen, types), key))
+        return self.horizons[key]
+
     def perf_horizon(self, horizon: str) -> DataFrame:
-        return self.perf.filter(F.col("horizon") == horizon)
+        return self._typed_horizon(self.perf_records, PERF_TYPES, horizon, "perf")
 
     def delay_horizon(self, horizon: str) -> DataFrame:
-        return self.delay.filter(F.col("horizon") == horizon)
+        return self._typed_horizon(self.delay_records, DELAY_TYPES, horizon, "delay")

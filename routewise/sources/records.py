@@ -78,9 +78,9 @@ def plan_records(
         files.join(manifest.filter(F.col("file_ext") == ".xlsx").select("file_id"), "file_id").select("file_id"),
         "file_id",
     )
-    row_numbers = wb_plan.select(
+    row_numbers = wb_plan.filter(F.col("max_row") > F.col("header_row")).select(
         "file_id", F.explode(F.sequence(F.col("header_row") + 1, F.col("max_row"))).alias("src_row")
-    ).filter(F.col("src_row").isNotNull())
+    )
     values = pivot_fields(wb_fields.join(wb_plan.select("file_id"), "file_id", "left_semi"), PLAN_FIELDS)
     from_wb = row_numbers.join(values, ["file_id", "src_row"], "left")
     combined = from_csv.unionByName(from_wb)

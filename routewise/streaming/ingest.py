@@ -119,4 +119,6 @@ def ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def ingested_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/quarantine").drop("batch_id")
+    """Failed values of all batches; the columns are given because batches without one write no data files."""
+    schema = "file_id bigint, src_row bigint, column string, raw string, batch_id bigint"
+    return spark.read.schema(schema).parquet(f"{out_dir}/quarantine").drop("batch_id")

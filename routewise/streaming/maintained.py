@@ -20,6 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from routewise.plans.reports import build_daily_route_report
 from routewise.plans.review import Review, missing_review_inputs
@@ -66,7 +67,9 @@ def refresh_handler(
         write_batch_partition(batch.select(*LISTING_COLUMNS), f"{out_dir}/arrived", batch_id)
         touched = batch.select("drop_name").distinct()
         files = arrived_files(spark, out_dir, batch_id).join(touched, "drop_name", "left_semi")
-        report = build(_scoped(static, files))
+        report = build(_scoped(static, files)).withColumn("has_row", F.lit(True))
+        # A line of its own for every touched drop, so that one left without rows is overwritten too.
+        report = report.unionByName(touched.withColumn("has_row", F.lit(False)), allowMissingColumns=True)
         (
             report.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -97,4 +100,7 @@ def run_refresh(
 
 
 def maintained_report(spark: SparkSession, out_dir: str, columns: tuple[str, ...]) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/report").select(*columns)
+    """The report as it stands. Drop names are text, whatever they look like."""
+    stored = spark.read.parquet(f"{out_dir}/report").schema
+    fields = [StructField(f.name, StringType()) if f.name == "drop_name" else f for f in stored]
+    return spark.read.schema(StructType(fields)).parquet(f"{out_dir}/report").where("has_row").select(*columns)

@@ -192,16 +192,18 @@ def mix_documents(documents: DataFrame) -> DataFrame:
     ``n_chars``, where present, is brought up to date. A document taken in
     several passes appears once for each.
     """
-    documents = stage(documents.withColumn("row", F.monotonically_increasing_id()), "mix_input")
-    _, pieces = draw_mixture(stage(with_sizes(documents), "mix_sizes"))
-    spans = pieces.groupBy("row", "turn").agg(F.sort_array(F.collect_list(F.struct("first_word", "end_word"))).alias("spans"))
-    chosen = documents.join(spans.drop("turn"), "row").drop("row")
-    fields = [f for f in chosen.schema.fields if f.name != "spans"]
+    numbered = stage(documents.withColumn("__row", F.monotonically_increasing_id()), "mix_input")
+    sized = with_sizes(numbered.select("doc_id", "text", "source", F.col("__row").alias("row")))
+    _, pieces = draw_mixture(stage(sized, "mix_sizes"))
+    spans = pieces.groupBy("row", "turn").agg(F.sort_array(F.collect_list(F.struct("first_word", "end_word"))).alias("__spans"))
+    spans = spans.select(F.col("row").alias("__row"), "__spans")
+    chosen = numbered.join(spans, "__row").drop("__row")
+    fields = [f for f in chosen.schema.fields if f.name != "__spans"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
+            for text, spans in zip(batch.column("text"), batch.column("__spans"), strict=True):
                 data = text.as_py().encode()
                 starts, _ = _word_starts(pa.array([text.as_py()]))
                 bounds = [0, *starts[1:].tolist(), len(data)]
@@ -209,7 +211,7 @@ def mix_documents(documents: DataFrame) -> DataFrame:
             columns = {f.name: batch.column(f.name) for f in fields} | {"text": pa.array(texts, pa.string())}
             yield pa.RecordBatch.from_pydict(columns)
 
-    mixed = chosen.mapInArrow(cut, documents.drop("row").schema)
+    mixed = chosen.mapInArrow(cut, documents.schema)
     return mixed.withColumn("n_chars", F.length("text").cast(mixed.schema["n_chars"].dataType)) if "n_chars" in mixed.columns else mixed
 
 

@@ -9,13 +9,17 @@ shuffle.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from routewise.plans.review import fill_plan
 from routewise.schema import SNAPSHOT_GAP_DIVISOR, STAGE_QTY
 from routewise.sources import manifest as mf
 from routewise.sources.landing import Landing
 
+ROUTE_DAY = ("drop_name", "report_date", "route")
 UPSERT_VALUES = ("standard", "attainment_pct", "gap_pct", "impact_qty", "file_id", "src_row")
 UPSERT_COLUMNS = ("drop_name", "report_date", "route", *UPSERT_VALUES, "versions")
 
@@ -138,6 +142,74 @@ def build_snapshot_version_changes(landing: Landing) -> DataFrame:
     return out.withColumn("change", F.col("latest_gap") - F.col("previous_gap"))
 
 
+def build_monthly_city_summary(landing: Landing) -> DataFrame:
+    """Per drop, month and origin city: failing routes, affected parcels and late parcels per stage.
+
+    Re-sent records count once: the latest perf and the latest delay record of each date and route.
+    """
+    def latest(records: DataFrame, *values: str) -> DataFrame:
+        return records.groupBy(*ROUTE_DAY).agg(F.max_by(F.struct(*values), file_rank()).alias("w")).select(*ROUTE_DAY, "w.*")
+
+    late = ("unmet_qty", *STAGE_QTY)
+    delay = landing.delay_horizon("period").filter(F.col("report_date").isNotNull() & F.col("route").isNotNull())
+    days = latest(period_routes(landing), "origin_city", "impact_qty").join(
+        latest(delay, *late).withColumn("has_delay", F.lit(True)), list(ROUTE_DAY), "left"
+    )
+    return days.groupBy("drop_name", F.trunc("report_date", "month").alias("month"), "origin_city").agg(
+        F.countDistinct("route").alias("routes"),
+        F.count("*").alias("route_days"),
+        F.count("has_delay").alias("matched_days"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("impact_qty", *late)],
+    )
+
+
+def build_daily_period_reconciliation(landing: Landing) -> DataFrame:
+    """Routes whose daily and period exports disagree on a date that the drop has in both."""
+    values = {"attainment": "attainment_pct", "gap": "gap_pct", "impact": "impact_qty"}
+    rows = landing.perf.filter(F.col("report_date").isNotNull() & F.col("route").isNotNull())
+
+    def latest_of(horizon: str) -> Column:
+        # max_by skips rows whose rank is null.
+        rank = F.when(F.col("horizon") == horizon, file_rank())
+        return F.max_by(F.struct(*[F.col(c).alias(n) for n, c in values.items()]), rank).alias(horizon)
+
+    sides = rows.groupBy(*ROUTE_DAY).agg(latest_of("daily"), latest_of("period"))
+    shared = rows.groupBy("drop_name", "report_date").agg(F.countDistinct("horizon").alias("horizons")).filter("horizons = 2")
+    differs = ~functools.reduce(Column.__and__, [F.col(f"daily.{n}").eqNullSafe(F.col(f"period.{n}")) for n in values])
+    status = (
+        F.when(F.col("period").isNull(), "only_daily").when(F.col("daily").isNull(), "only_period").when(differs, "differs")
+    )
+    return (
+        sides.join(shared, ["drop_name", "report_date"], "left_semi").withColumn("status", status)
+        .filter(F.col("status").isNotNull())
+        .select(*ROUTE_DAY, "status", *[F.col(f"{h}.{n}").alias(f"{h}_{n}") for n in values for h in ("daily", "period")])
+    )
+
+
+def build_plan_outcome_history(landing: Landing, days: int = 30) -> DataFrame:
+    """Per plan version and listed route: failing days and mean gap in the ``days`` before and from the plan's day."""
+    plan_day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("modified_at") / 86400).cast("int"))
+    listed = fill_plan(landing.plan_records).filter(F.col("route").isNotNull()).select(
+        "drop_name", F.col("file_id").alias("plan_file"), plan_day.alias("plan_day"), "route"
+    ).distinct()
+    failing = latest_values(period_routes(landing)).select(
+        F.col("drop_name").alias("f_drop"), F.col("route").alias("f_route"), "report_date", "gap_pct"
+    )
+    near = (
+        (listed["drop_name"] == failing["f_drop"]) & (listed["route"] == failing["f_route"])
+        & failing["report_date"].between(F.date_sub("plan_day", days), F.date_add("plan_day", days - 1))
+    )
+    before, after = F.col("report_date") < F.col("plan_day"), F.col("report_date") >= F.col("plan_day")
+    return (
+        listed.join(failing, near, "left").groupBy("drop_name", "plan_file", "plan_day", "route").agg(
+            F.count_if(before).alias("days_before"), F.count_if(after).alias("days_after"),
+            F.avg(F.when(before, F.col("gap_pct"))).alias("gap_before"), F.avg(F.when(after, F.col("gap_pct"))).alias("gap_after"),
+        ).withColumnRenamed("plan_file", "file_id").select(
+            "drop_name", "file_id", "plan_day", "route", "days_before", "days_after", "gap_before", "gap_after"
+        )
+    )
+
+
 # -- jobs ---------------------------------------------------------------------------
 
 def route_failure_days(spark: SparkSession, path: str) -> DataFrame:
@@ -170,3 +242,15 @@ def approx_attainment_quantiles(spark: SparkSession, path: str) -> DataFrame:
 
 def snapshot_version_changes(spark: SparkSession, path: str) -> DataFrame:
     return build_snapshot_version_changes(Landing.load(spark, path))
+
+
+def monthly_city_summary(spark: SparkSession, path: str) -> DataFrame:
+    return build_monthly_city_summary(Landing.load(spark, path))
+
+
+def daily_period_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    return build_daily_period_reconciliation(Landing.load(spark, path))
+
+
+def plan_outcome_history(spark: SparkSession, path: str) -> DataFrame:
+    return build_plan_outcome_history(Landing.load(spark, path))

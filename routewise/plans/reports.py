@@ -85,15 +85,28 @@ def common_dates(perf: DataFrame, delay: DataFrame) -> DataFrame:
     return pd_.join(dd_, ["drop_name", "report_date"], "inner")
 
 
-def daily_pairs(landing: Landing) -> DataFrame:
-    return route_pairs(landing.perf_horizon("daily"), landing.delay_horizon("daily"))
+def among_keys(records: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """Records that equal a row of ``keys`` in all of its columns, null matching null; all without keys."""
+    if keys is None:
+        return records
+    wanted = keys.select(*[F.col(c).alias(f"wanted_{c}") for c in keys.columns])
+    return records.join(wanted, [records[c].eqNullSafe(wanted[f"wanted_{c}"]) for c in keys.columns], "left_semi")
 
 
-def period_pairs(landing: Landing) -> DataFrame:
+def daily_pairs(landing: Landing, keys: DataFrame | None = None) -> DataFrame:
+    """Joined rows of the daily report; with ``keys`` (drop_name, route) only of those routes."""
+    return route_pairs(among_keys(landing.perf_horizon("daily"), keys), among_keys(landing.delay_horizon("daily"), keys))
+
+
+def period_pairs(landing: Landing, keys: DataFrame | None = None) -> DataFrame:
+    """Joined rows of the period report; with ``keys`` (drop_name, report_date, route) only of those.
+
+    The common dates always come from all records.
+    """
     perf = landing.perf_horizon("period")
     delay = landing.delay_horizon("period")
-    on_common = perf.join(common_dates(perf, delay), ["drop_name", "report_date"], "left_semi")
-    return route_pairs(on_common, delay)
+    on_common = among_keys(perf, keys).join(common_dates(perf, delay), ["drop_name", "report_date"], "left_semi")
+    return route_pairs(on_common, among_keys(delay, keys))
 
 
 def build_daily_route_report(landing: Landing) -> DataFrame:
@@ -199,14 +212,6 @@ def build_first_non_null_stage_values(landing: Landing) -> DataFrame:
 
 # -- jobs: (spark, landing folder) -> DataFrame ------------------------------------
 
-def daily_route_report(spark: SparkSession, path: str) -> DataFrame:
-    return build_daily_route_report(Landing.load(spark, path))
-
-
-def period_route_report(spark: SparkSession, path: str) -> DataFrame:
-    return build_period_route_report(Landing.load(spark, path))
-
-
 def period_report_numeric(spark: SparkSession, path: str) -> DataFrame:
     return build_period_report_numeric(Landing.load(spark, path))
 

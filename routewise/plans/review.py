@@ -85,11 +85,13 @@ class Review:
 
     @cached_property
     def daily_pairs(self) -> DataFrame:
-        return self.landing.stage(reports.daily_pairs(self.landing), "daily_pairs")
+        keys = self.plan.select("drop_name", "route").distinct()
+        return self.landing.stage(reports.daily_pairs(self.landing, keys), "daily_pairs")
 
     @cached_property
     def period_pairs(self) -> DataFrame:
-        return self.landing.stage(reports.period_pairs(self.landing), "period_pairs")
+        keys = self.plan.select("drop_name", F.col("plan_date").alias("report_date"), "route").distinct()
+        return self.landing.stage(reports.period_pairs(self.landing, keys), "period_pairs")
 
     @cached_property
     def snapshot(self) -> DataFrame:
@@ -416,10 +418,6 @@ def reported_gap_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return Review(Landing.load(spark, path)).reported_gap_quarantine()
 
 
-def province_review(spark: SparkSession, path: str) -> DataFrame:
-    return build_province_review(Landing.load(spark, path))
-
-
 def review_status_summary(spark: SparkSession, path: str) -> DataFrame:
     return build_review_status_summary(Landing.load(spark, path))
 

@@ -9,7 +9,7 @@ records were seen for the key, and the winner's rank. Each merge
 3. combines them with the current table per key (winner by rank, versions
    added), and
 4. writes table and ledger as a new version folder, then commits it by
-   creating a marker file that names the folder.
+   renaming a finished marker file, which names the folder, to its final name.
 
 A crash before the marker leaves the previous version current, so a restart
 neither loses nor double-counts; re-applying a file is a no-op thanks to the
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routewise.plans.history import UPSERT_COLUMNS, UPSERT_VALUES, latest_values, period_routes
-from routewise.session import work_dir
+from routewise.session import output_dir, work_dir
 from routewise.sources.landing import Landing
 
 KEYS = ("drop_name", "report_date", "route")
@@ -59,12 +59,15 @@ def current_version(spark: SparkSession, target: str) -> tuple[int, str | None]:
 
 def _commit(spark: SparkSession, target: str, version: int, folder: str) -> None:
     fs, _ = _fs(spark, target)
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/_commit_{version:08d}")
-    out = fs.create(marker, False)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    draft = path(f"{target}/_draft_{folder}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(folder.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(draft, path(f"{target}/_commit_{version:08d}")):
+        raise RuntimeError(f"version {version} of {target} was committed by another run")
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame | None:
@@ -83,6 +86,8 @@ def merge_records(spark: SparkSession, target: str, records: DataFrame) -> int:
         fresh = records.join(ledger, "file_id", "left_anti")
     else:
         table, ledger, fresh = None, None, records
+    if table is not None and fresh.isEmpty():
+        return version
     batch = latest_values(fresh)
     combined = batch if table is None else table.unionByName(batch)
     merged = combined.groupBy(*KEYS).agg(
@@ -106,9 +111,9 @@ def upsert_in_batches(spark: SparkSession, target: str, records: DataFrame, batc
     The records are first written once as a table partitioned by batch, so each
     merge reads only its own partition instead of re-deriving its input.
     """
-    staged = f"{target}/_landed"
-    records.write.mode("errorifexists").partitionBy(batch_col).parquet(staged)
-    landed = spark.read.parquet(staged)
+    staged = work_dir(spark, "upsert_landed")
+    records.write.partitionBy(batch_col).parquet(staged)
+    landed = spark.read.schema(records.schema).parquet(staged)
     batches = [r[0] for r in landed.select(batch_col).distinct().orderBy(batch_col).collect()]
     for b in batches:
         merge_records(spark, target, landed.filter(F.col(batch_col) == F.lit(b)).drop(batch_col))
@@ -117,7 +122,7 @@ def upsert_in_batches(spark: SparkSession, target: str, records: DataFrame, batc
 
 
 def route_metric_upsert(spark: SparkSession, path: str) -> DataFrame:
-    """Merge every period perf file into a fresh target, one landing month at a time."""
+    """Merge the period perf files not yet applied into the landing's target, one landing month at a time."""
     landing = Landing.load(spark, path)
     records = period_routes(landing).withColumn("__batch", F.date_format("modified_at", "yyyy-MM"))
-    return upsert_in_batches(spark, work_dir(spark, "route_metric_upsert"), records, "__batch")
+    return upsert_in_batches(spark, output_dir(spark, "route_metric_upsert", path), records, "__batch")

@@ -99,6 +99,7 @@ SNAPSHOT_LABELS = {
 PERF_FIELDS = tuple(PERF_LABELS.values())
 DELAY_FIELDS = tuple(DELAY_LABELS.values())
 PLAN_FIELDS = tuple(PLAN_LABELS.values())
+SNAPSHOT_FIELDS = tuple(SNAPSHOT_LABELS.values())
 PLAN_HEADER_ROW = 2
 METRIC_HEADER_ROW = 1
 

@@ -9,7 +9,7 @@ records twice plans them once and Spark can reuse the exchange.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,11 +126,16 @@ class Landing:
         key = f"{name}_{horizon}"
         if key not in self.horizons:
             chosen = records.filter(F.col("horizon") == horizon)
-            self.horizons[key] = rec.kept(self.stage(rec.type_records(chosen, types), key))
-        return self.horizons[key]
+            self.horizons[key] = self.stage(rec.type_records(chosen, types), key)
+        return rec.kept(self.horizons[key])
 
     def perf_horizon(self, horizon: str) -> DataFrame:
         return self._typed_horizon(self.perf_records, PERF_TYPES, horizon, "perf")
 
     def delay_horizon(self, horizon: str) -> DataFrame:
         return self._typed_horizon(self.delay_records, DELAY_TYPES, horizon, "delay")
+
+    def quarantined(self) -> DataFrame:
+        """Values that kept a metric or snapshot record out of the reports."""
+        typed = [self.perf_typed_all, self.delay_typed_all] if not self.horizons else list(self.horizons.values())
+        return reduce(DataFrame.unionByName, [rec.quarantine(t) for t in [*typed, self.snapshot_typed_all]])

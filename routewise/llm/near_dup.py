@@ -26,6 +26,8 @@ BANDS, ROWS = 25, 5
 STEP = 1.05
 #: Rounds in which each bucket's members are compared with one of them, before those still apart are compared in pairs.
 CENTRE_ROUNDS = 2
+#: Times that members which can't be linked are taken out before; each leaves fewer shingles that members share.
+PRUNE_ROUNDS = 2
 #: Most entries of the table that tells which texts are worth a second look.
 MOST_SLOTS = (1 << 26) - 5
 #: Estimates may fall short of the true similarity by this much before a pair is dropped (5 standard errors).
@@ -150,6 +152,43 @@ def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     return stage(members.join(spread.select("bucket"), "bucket", "left_semi"), "near_dup_members")
 
 
+def _could_link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Members that can still be linked to another one of their bucket, with their set's size and what it can share.
+
+    Shingles that no other member has are never part of an overlap. A text
+    that differs from its bucket in places of its own has too many of them, and
+    goes without a comparison. No possible link is lost.
+    """
+    texts = sets.join(members.select("node").distinct(), "node", "left_semi")
+    texts = texts.select("node", F.size("shingles").alias("size"), F.xxhash64("shingles").alias("set"), "shingles")
+    texts = texts.withColumn("text", F.struct("node", "size", "set"))
+    alone = texts.select("text", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("text").alias("text"), F.max("text").alias("y"))
+    alone = alone.where("text = y").groupBy("text").agg(F.count("*").alias("alone"))
+    common = texts.select("text", "node", "size").distinct().join(alone, "text", "left")
+    common = common.select("node", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
+    able = stage(members.select("bucket", "node", "component").join(common, "node"), "near_dup_members")
+    smallest = able.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    union = F.col("size") + F.greatest("smallest", "common") - F.col("common")
+    able = able.join(smallest, "bucket").where(100 * F.col("common") >= percent * union)
+    mixed = able.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    return stage(able.join(mixed.select("bucket"), "bucket", "left_semi"), "near_dup_members")
+
+
+def _pairs_apart(members: DataFrame, percent: int) -> DataFrame:
+    """Each pair of members of one bucket but different groups that can be linked, once however many buckets it shares.
+
+    Reads what ``_could_link`` returns.
+    """
+    buckets = members.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
+    left = members.join(buckets, "node").alias("l")
+    right = members.join(buckets, "node").alias("r")
+    overlap = F.least("l.common", "r.common")
+    near = 100 * overlap >= percent * (F.col("l.size") + F.col("r.size") - overlap)
+    once = F.col("l.bucket") == F.array_min(F.array_intersect("l.buckets", "r.buckets"))
+    pairs = left.join(right, F.expr("l.bucket = r.bucket AND l.component < r.component") & near & once)
+    return pairs.select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -167,8 +206,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     band form a bucket, and all of its members are compared with one of them:
     first with the set that has the most copies, then with one drawn by hash.
     A bucket is done when its members are in one group. What is still apart
-    after a few rounds is compared in pairs. So a group of many near copies
-    costs a few comparisons per member, and no link between groups is lost.
+    after a few rounds is compared in pairs, but for texts that share too few
+    shingles with any other. So a group of many near copies costs a few
+    comparisons per member, and no link between groups is lost.
     """
     documents = documents.select("doc_id", "text")
     sketches = stage(_sketches(documents, shingle_words), "near_dup_sketches")
@@ -197,9 +237,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         members = _still_apart(centred.where("node <> centre").drop("centre"), connected_components(links))
         if members.isEmpty():
             break
-    left = members.select("bucket", F.col("node").alias("a"), F.col("component").alias("x"))
-    right = members.select("bucket", F.col("node").alias("b"), F.col("component").alias("y"))
-    links = links.unionByName(linked(left.join(right, "bucket").where("x < y").select("a", "b")))
+    for _ in range(PRUNE_ROUNDS):
+        members = _could_link(members, sets, percent)
+    links = links.unionByName(linked(_pairs_apart(members, percent)))
 
     copies = sketches.where("n_shingles > 0").join(nodes.select("set_key", "node"), "set_key").where("doc_id <> node")
     copies = copies.select(F.col("doc_id").alias("a"), F.col("node").alias("b"))

@@ -61,6 +61,28 @@ def test_near_duplicates(documents, nothing, rows):
     assert near_dup.near_duplicates(nothing).collect() == []
 
 
+@pytest.mark.parametrize("centre_rounds", [0, 2])
+def test_links_within_a_crowd_of_variants(spark, monkeypatch, centre_rounds):
+    """Variants of one text, from nearly equal to too far apart, with links that only a comparison in pairs finds."""
+    monkeypatch.setattr(near_dup, "CENTRE_ROUNDS", centre_rounds)
+    base, chance = text(1, 150).split(), np.random.default_rng(2)
+    texts = []
+    for i in range(60):
+        words = list(base)
+        for at in chance.choice(150, i % 12, replace=False):
+            words[at] = f"own{i}x{at % 3}"
+        texts.append(words[i % 5 :])
+    sets = [{tuple(t[k : k + 4]) for k in range(len(t) - 3)} for t in texts]
+    linked = {(a, b) for a in range(60) for b in range(60) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    group = list(range(60))
+    for _ in range(60):
+        for a, b in linked:
+            group[a] = group[b] = min(group[a], group[b])
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in near_dup.near_duplicates(documents, shingle_words=4).collect()}
+    assert [got[i] for i in range(60)] == group and len(set(group)) > 5
+
+
 def test_similarity_estimate_is_close():
     chance = np.random.default_rng(3)
     shared, a, b = (chance.integers(0, 1 << 63, n).astype(np.uint64) for n in (800, 100, 100))

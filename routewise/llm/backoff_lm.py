@@ -31,8 +31,6 @@ from routewise.session import stage
 ADDED = 0.1
 #: Bytes of text in a block.
 BLOCK_BYTES = 1 << 24
-#: The weights of failure arcs are fitted on this many blocks at most.
-FIT_BLOCKS = 8
 #: What stands for the end of a text, and for the state before its first word.
 END = np.uint64(0x5EED_0F_7E47_E0D5)
 #: Classes of states by how often they were left in training, in powers of two, and bins of probability ratios.
@@ -162,10 +160,7 @@ def _ratio_counts(blocks: DataFrame, answers: DataFrame, tokens: int, types: int
         found = np.bincount(walk.kind[use] * BINS + place, minlength=CLASSES * BINS)
         return pa.table({"at": pa.array(range(len(found)), pa.int64()), "n": pa.array(found, pa.int64())})
 
-    some = blocks.orderBy(F.xxhash64("block")).limit(FIT_BLOCKS)
-    some = stage(some, "lm_fit_blocks")
-    theirs = answers.join(some.select("block"), "block", "left_semi")
-    seen = some.groupBy("block").cogroup(theirs.groupBy("block")).applyInArrow(run, "at bigint, n bigint")
+    seen = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, "at bigint, n bigint")
     rows = seen.groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(CLASSES * BINS)
     out[rows.column("at").to_numpy()] = rows.column("n").to_numpy()

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from routewise.llm import backoff_lm, byte_bpe, exact_dup, language, line_dup, mixing, near_dup, text_quality, urls, wavelet
 
@@ -181,6 +182,14 @@ def test_text_scores(documents, nothing, rows):
     assert backoff_lm.score_texts(nothing).collect() == []
 
 
+def test_text_scores_learn_from_all_blocks(spark):
+    """Many blocks, of which some repeat one sentence and the others have random words, score like a single block."""
+    texts = [(i, "the same words come in the same order " * 40 if i % 20 < 10 else text(i, 300)) for i in range(200)]
+    documents = spark.createDataFrame(texts, "doc_id bigint, text string").orderBy("doc_id")
+    whole, split = ({r.doc_id: r.score for r in backoff_lm.score_texts(d).collect()} for d in (documents.coalesce(1), documents.repartition(20, F.col("doc_id") % 20)))
+    assert split == pytest.approx(whole, rel=1e-9)
+
+
 def test_rule_counts():
     import pyarrow as pa
 

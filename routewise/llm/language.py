@@ -96,8 +96,9 @@ def chains(slots: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def fit_languages(sample: pa.Table, passes: int = 4, batch: int = 256) -> LanguageModel:
     """Fit on a sample of ``text`` and ``label``.
 
-    Every word has its text's language. So that changes can be learned, the
-    second half of every other chain is swapped with that of another one.
+    Every word has its text's language, in short texts and in the ends of long
+    ones too. So that changes can be learned, the second half of every other
+    full chain is swapped with that of another one.
     """
     languages = sorted(set(sample.column("label").to_pylist()))
     model = LanguageModel(languages, np.zeros((SLOTS, len(languages))), np.zeros((len(languages),) * 2))
@@ -106,13 +107,10 @@ def fit_languages(sample: pa.Table, passes: int = 4, batch: int = 256) -> Langua
     labels = np.searchsorted(languages, sample.column("label").to_pylist())
     slots, filled, text = chains(*word_features(sample.column("text").combine_chunks()))
     chance = np.random.default_rng(7)
+    gold = np.repeat(labels[text, None], CHAIN, axis=1)
     full = np.flatnonzero(filled.all(axis=1))
-    slots, filled, gold = slots[full], filled[full], np.repeat(labels[text[full], None], CHAIN, axis=1)
-    if not len(full):
-        slots, filled, text = chains(*word_features(sample.column("text").combine_chunks()))
-        gold = np.repeat(labels[text, None], CHAIN, axis=1)
-    swapped = chance.permutation(len(gold))[: len(gold) // 2]
-    for x in (slots, filled, gold):
+    swapped = chance.permutation(full)[: len(full) // 2]
+    for x in (slots, gold):
         x[swapped, CHAIN // 2 :] = x[np.roll(swapped, 1), CHAIN // 2 :]
     weight_size, change_size = np.full(model.weights.shape, 1e-4), np.full(model.changes.shape, 1e-4)
     one = np.eye(len(languages))

@@ -209,6 +209,20 @@ def test_models_on_held_out_texts(spark, data_root):
     assert sum(r.kept == (r.quality == 1) for r in judged) > 0.95 * len(judged)
 
 
+def test_language_of_short_texts_is_learned(spark):
+    """One language has long texts, another only short ones, and a third has no spaces."""
+    import pyarrow as pa
+
+    def spoken(kind, seed, words):
+        return ("" if kind == "c" else " ").join(f"{kind}{kind}{n}{kind}" for n in np.random.default_rng(seed).integers(0, 300, words))
+
+    sizes = {"a": 200, "b": 12, "c": 30}
+    sample = pa.table({"text": [spoken(k, i, n) for k, n in sizes.items() for i in range(60)], "label": [k for k in sizes for _ in range(60)]})
+    new = spark.createDataFrame([(i, spoken(k, 100 + i, n)) for i, (k, n) in enumerate(sizes.items())], "doc_id bigint, text string")
+    got = {r.doc_id: r.lang_pred for r in language.predict_languages(new, language.fit_languages(sample)).collect()}
+    assert got == {0: "a", 1: "b", 2: "c"}
+
+
 def test_odd_texts_in_models(documents, nothing, rows):
     model = language.learn_languages(documents)
     assert language.predict_languages(documents, model).count() == len(rows)

@@ -15,9 +15,9 @@ from routewise.session import stage
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the corpus itself names; those without a letter go."""
+    """Keep documents in a language that the corpus itself names; those without a letter, in other languages or in none go."""
     found = stage(language.predict_languages(docs, language.learn_languages(docs)), "languages")
-    known = found.where(found["lang_pred"] != language.UNKNOWN).select(found["doc_id"].alias("known_id")).distinct()
+    known = found.where((found["lang_pred"] != language.UNKNOWN) & (found["fit"] >= language.LEAST_FIT)).select(found["doc_id"].alias("known_id")).distinct()
     return docs.join(known, docs["doc_id"].eqNullSafe(known["known_id"]), "left_semi")
 
 

@@ -27,6 +27,11 @@ CHAIN = 64
 SLOTS = 1 << 16
 #: Bounds of the labelled sample that the model is fitted on.
 SAMPLE_ROWS, SAMPLE_CHARS = 3000, 20_000
+#: A text with less fit is in no learned language. Labelled texts that were not learned from have more, even
+#: short ones that are half numbers; most texts of a language left out of the sample have less.
+LEAST_FIT = 0.1
+#: Familiar words added to each text before its fit is judged, since a few odd words in a short text say little.
+ADDED_WORDS = 2
 LETTER = regex.compile(r"\p{L}")
 
 
@@ -54,11 +59,12 @@ def _normal(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Languages, their weight for each feature slot, and the scores of changing from one to another."""
+    """Languages, their weight for each feature slot, the scores of changing from one to another, and how familiar each slot is."""
 
     languages: list[str]
     weights: np.ndarray
     changes: np.ndarray
+    familiar: np.ndarray
 
     def posteriors(self, slots: np.ndarray, filled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Chances of each language for each word of the chains, and expected changes between neighbours.
@@ -93,6 +99,24 @@ def chains(slots: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return out, filled, np.repeat(np.arange(len(sizes)), counts)
 
 
+def familiarity(slots: np.ndarray, labels: np.ndarray, odd: np.ndarray, languages: int) -> np.ndarray:
+    """How much likelier each feature slot is in each language than by chance, as a logarithm.
+
+    ``slots`` is words x features; ``labels`` has each word's language, and
+    ``odd`` tells the texts apart in two halves. The unit is what a text of the
+    language has on average when judged by the half that it is not in, so that
+    languages with many and with few texts have the same scale.
+    """
+    table = np.zeros((SLOTS, languages))
+    for k in range(languages):
+        halves = [slots[(labels == k) & (odd == half)] for half in (False, True)]
+        counts = [np.bincount(half.ravel(), minlength=SLOTS) for half in halves]
+        own, first, second = (np.log((c + 0.1) / (c.sum() / SLOTS + 0.1)) for c in (counts[0] + counts[1], *counts))
+        usual = (counts[0] @ second + counts[1] @ first) / max(1, counts[0].sum() + counts[1].sum())
+        table[:, k] = own / max(usual, 0.1)
+    return table
+
+
 def fit_languages(sample: pa.Table, passes: int = 4, batch: int = 256) -> LanguageModel:
     """Fit on a sample of ``text`` and ``label``.
 
@@ -101,11 +125,15 @@ def fit_languages(sample: pa.Table, passes: int = 4, batch: int = 256) -> Langua
     full chain is swapped with that of another one.
     """
     languages = sorted(set(sample.column("label").to_pylist()))
-    model = LanguageModel(languages, np.zeros((SLOTS, len(languages))), np.zeros((len(languages),) * 2))
-    if len(languages) < 2:
+    model = LanguageModel(languages, np.zeros((SLOTS, len(languages))), np.zeros((len(languages),) * 2), np.zeros((SLOTS, len(languages))))
+    if not languages:
         return model
     labels = np.searchsorted(languages, sample.column("label").to_pylist())
     slots, filled, text = chains(*word_features(sample.column("text").combine_chunks()))
+    whose = np.repeat(text[:, None], CHAIN, axis=1)[filled]
+    model.familiar = familiarity(slots[filled], labels[whose], whose % 2 == 1, len(languages))
+    if len(languages) < 2:
+        return model
     chance = np.random.default_rng(7)
     gold = np.repeat(labels[text, None], CHAIN, axis=1)
     full = np.flatnonzero(filled.all(axis=1))
@@ -135,28 +163,32 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The language of every text, one row per input row.
 
     Reads ``doc_id`` and ``text``; returns doc_id, lang_pred (a learned
-    language) and score (its share of the words, 0 to 1). A null text, one
-    without a letter, and any text when nothing was learned get ``und`` and a
-    score of 0. Ties go to the language that sorts first. Repeated rows are
+    language), score (its share of the words, 0 to 1) and fit (how familiar the
+    words are in the languages found for them: about 1 for texts like the
+    learned ones, 0 or less for long ones of chance words). A null text, one without a letter, and
+    any text when nothing was learned get ``und`` and a score and fit of 0. Ties go to the language that sorts first. Repeated rows are
     judged alike; other columns are ignored.
     """
-    light = LanguageModel(model.languages, model.weights.astype(np.float32), model.changes.astype(np.float32))
+    light = LanguageModel(model.languages, model.weights.astype(np.float32), model.changes.astype(np.float32), model.familiar.astype(np.float32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                shares = np.zeros((len(part), max(len(light.languages), 1)))
+                shares, fit = np.zeros((len(part), max(len(light.languages), 1))), np.zeros(len(part))
                 slots, filled, text = chains(*word_features(part.column("text")))
                 for at in range(0, len(text) if light.languages else 0, 4096):
                     own = slice(at, at + 4096)
-                    seen = (light.posteriors(slots[own], filled[own])[0] * filled[own, :, None]).sum(axis=1)
-                    np.add.at(shares, text[own], seen)
+                    seen = light.posteriors(slots[own], filled[own])[0] * filled[own, :, None]
+                    np.add.at(shares, text[own], seen.sum(axis=1))
+                    np.add.at(fit, text[own], (light.familiar[slots[own]].mean(axis=2) * seen).sum(axis=(1, 2)))
                 known = np.array([bool(light.languages and LETTER.search(t or "")) for t in part.column("text").to_pylist()], dtype=bool)
                 names = np.array([*light.languages, UNKNOWN], dtype=object)[np.where(known, shares.argmax(axis=1), -1)]
-                score = np.where(known, shares.max(axis=1) / np.maximum(shares.sum(axis=1), 1e-9), 0.0)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names, pa.string()), pa.array(np.clip(score, 0, 1))], ["doc_id", "lang_pred", "score"])
+                words = np.maximum(shares.sum(axis=1), 1e-9)
+                score, fit = np.where(known, shares.max(axis=1) / words, 0.0), np.where(known, (fit + ADDED_WORDS) / (words + ADDED_WORDS), 0.0)
+                columns = [part.column("doc_id"), pa.array(names, pa.string()), pa.array(np.clip(score, 0, 1)), pa.array(fit)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "fit"])
 
-    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(run, "doc_id bigint, lang_pred string, score double")
+    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(run, "doc_id bigint, lang_pred string, score double, fit double")
 
 
 def held_out(folds: int):

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from routewise.llm import backoff_lm, byte_bpe, exact_dup, language, line_dup, mixing, near_dup, text_quality, urls, wavelet
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint, row bigint, node string"
@@ -223,6 +224,17 @@ def test_language_of_short_texts_is_learned(spark):
     assert got == {0: "a", 1: "b", 2: "c"}
 
 
+def test_texts_in_unnamed_languages_are_dropped(spark, data_root):
+    """German texts go when no document is labelled as German, and so do random letters; all others stay."""
+    named = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    letters = np.random.default_rng(5).integers(97, 123, (80, 7)).astype(np.uint8)
+    random = spark.createDataFrame([(-1, " ".join(bytes(w).decode() for w in letters), None)], named.schema)
+    documents = named.withColumn("lang", F.when(F.col("lang") != "de", F.col("lang"))).union(random)
+    kept = {r.doc_id for r in corpus_pipeline.identify_languages(spark, documents, "").collect()}
+    german, others = ({r.doc_id for r in named.where(rule).collect()} for rule in ("lang = 'de'", "lang != 'de'"))
+    assert others <= kept and -1 not in kept and len(german & kept) < 0.2 * len(german)
+
+
 def test_odd_texts_in_models(documents, nothing, rows):
     model = language.learn_languages(documents)
     assert language.predict_languages(documents, model).count() == len(rows)

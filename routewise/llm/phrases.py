@@ -64,6 +64,10 @@ class PhraseSet:
             bits[(chunk - 1) * len(own) : chunk * len(own)] = np.frombuffer(own, dtype=np.uint8)
         return cls(bits)
 
+    def __reduce__(self):
+        """Goes to the tasks compressed: most sets have few bits."""
+        return _unpacked, (pa.compress(self.bits, "zstd", asbytes=True),)
+
     def __or__(self, other: PhraseSet) -> PhraseSet:
         return PhraseSet(self.bits | other.bits)
 
@@ -72,6 +76,10 @@ class PhraseSet:
         return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+def _unpacked(bits: bytes) -> PhraseSet:
+    return PhraseSet(np.frombuffer(pa.decompress(bits, 1 << SET_BITS - 3, "zstd"), dtype=np.uint8))
+
+
 def _seed(lang: str) -> int:
     return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little")
 

@@ -8,13 +8,14 @@ contain it may have been missed; further passes count these until none is left.
 
 Which phrases were proposed is kept in a set of bits of fixed size. A phrase
 that shares another one's bit is only counted in vain. Phrases are told apart by
-64-bit hashes at first; a last pass counts the frequent ones by their words.
+63-bit hashes: with a billion different phrases, of which ten million are
+frequent, the chance that any frequent one shares its hash is one in a thousand.
+A last pass fetches the words of each frequent phrase from a text that has it.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -37,8 +38,6 @@ LONGEST = 4
 SET_BITS = 28
 #: Phrase hashes counted together before they are sent on.
 COUNTED_TOGETHER = 6_000_000
-#: Phrases whose words a task holds before it sends their counts on.
-SPELT_TOGETHER = 500_000
 #: Bytes of text scanned together.
 TEXT_TOGETHER = 1 << 22
 #: Join keys that many phrases share, such as a common first word, are dealt to so many places.
@@ -89,7 +88,7 @@ class _Block:
 
     ``phrases[n]`` has the phrases of n + 1 words by their first word, and
     ``whole[n]`` tells which of them lie within one piece. The lowest bit of a
-    hash is left free.
+    hash is left free. ``tag`` is a 16-bit hash of each text.
     """
 
     def __init__(self, batch: pa.RecordBatch) -> None:
@@ -102,6 +101,9 @@ class _Block:
         piece = np.cumsum(ENDS_PIECE[data])[self.starts] if len(words) else self.starts
         joined = (piece[1:] == piece[:-1]) & (self.row[1:] == self.row[:-1])
         seeds = np.array([_seed(x) for x in self.langs], dtype=np.uint64)
+        sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(words)])
+        places = np.searchsorted(self.starts, offsets)
+        self.tag = (mix(sums[places[1:]] - sums[places[:-1]]) >> np.uint64(48)).astype(np.uint16)
         self.phrases, self.whole = [mix(words ^ seeds[self.lang[self.row]]) & ~np.uint64(1)], [np.ones(len(words), dtype=bool)]
         for n in range(1, LONGEST):
             left = max(len(words) - n, 0)
@@ -116,19 +118,25 @@ def _hash_counts(proposed: PhraseSet | None, counted: PhraseSet | None) -> Calla
     """Counts the proposed phrases and their negative border, or all phrases if there is no proposal.
 
     Leaves out what an earlier pass counted, for which ``counted`` was proposed.
-    ``missed`` marks border phrases that longer ones could contain.
+    ``missed`` marks border phrases that longer ones could contain, and ``tag`` is
+    that of a text with the phrase.
     """
 
-    def pack(found: list[np.ndarray]) -> pa.RecordBatch:
-        phrases, counts = np.unique(np.concatenate(found), return_counts=True)
-        missed = (phrases & np.uint64(1)).astype(bool)
-        return pa.RecordBatch.from_arrays([pa.array((phrases & ~np.uint64(1)).view(np.int64)), pa.array(missed), pa.array(counts)], ["phrase", "missed", "count"])
+    def pack(found: list[np.ndarray], tags: list[np.ndarray]) -> pa.RecordBatch:
+        phrases = np.concatenate(found)
+        order = np.argsort(phrases)
+        phrases = phrases[order]
+        first = np.flatnonzero(np.concatenate([[True], phrases[1:] != phrases[:-1]])[: len(phrases)])
+        counts, own = np.diff(first, append=len(phrases)), phrases[first]
+        columns = [(own & ~np.uint64(1)).view(np.int64), (own & np.uint64(1)).astype(bool), np.concatenate(tags)[order[first]].astype(np.int32), counts]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["phrase", "missed", "tag", "count"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, size = [], 0
+        found, tags, size = [], [], 0
         for batch in batches:
             for part in slices(batch, "text", TEXT_TOGETHER):
                 block = _Block(part)
+                word_tags = block.tag[block.row]
                 within = [s.holds(block.phrases[0]) for s in (proposed, counted) if s]
                 for n, (phrases, chosen) in enumerate(zip(block.phrases, block.whole)):
                     if n and proposed:
@@ -141,44 +149,44 @@ def _hash_counts(proposed: PhraseSet | None, counted: PhraseSet | None) -> Calla
                     if proposed and n < LONGEST - 1:
                         own = own | ~within[0][chosen]
                     found.append(own)
+                    tags.append(word_tags[: len(chosen)][chosen])
                     size += len(own)
                 if size > COUNTED_TOGETHER:
-                    yield pack(found)
-                    found, size = [], 0
+                    yield pack(found, tags)
+                    found, tags, size = [], [], 0
         if found:
-            yield pack(found)
+            yield pack(found, tags)
 
     return run
 
 
-def _word_counts(frequent: PhraseSet) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts the phrases of a set by language and words, and all words of each language under an empty phrase."""
-    names = ["lang", "phrase", "size", "count"]
+def _in_text(phrases: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """A hash of a phrase together with the tag of a text."""
+    return mix(phrases ^ (tags.astype(np.uint64) << np.uint64(1)))
 
-    def pack(counts: dict, spelt: dict) -> pa.RecordBatch:
-        rows = [(*spelt[key], count) for key, count in counts.items()]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.string(), pa.string(), pa.int32(), pa.int64()))], names)
+
+def _tagged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        phrases, tags = (batch.column(c).to_numpy() for c in ("phrase", "tag"))
+        yield pa.RecordBatch.from_arrays([pa.array(_in_text(phrases.view(np.uint64), tags).view(np.int64))], ["phrase"])
+
+
+def _spellings(wanted: PhraseSet) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Words of the phrases that are wanted from these texts, and under an empty phrase each language's number of words."""
+    names, kinds = ["phrase", "lang", "words", "size", "count"], (pa.int64(), pa.string(), pa.string(), pa.int32(), pa.int64())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, spelt = Counter(), {}
         for batch in batches:
             for part in slices(batch, "text", TEXT_TOGETHER):
                 block = _Block(part)
-                for lang, n in zip(block.langs, np.bincount(block.lang[block.row], minlength=len(block.langs)).tolist()):
-                    counts[lang] += n
-                    spelt[lang] = (lang, "", 0)
+                word_tags = block.tag[block.row]
+                n_words = np.bincount(block.lang[block.row], minlength=len(block.langs)).tolist()
+                rows = [(None, lang, "", 0, n) for lang, n in zip(block.langs, n_words)]
                 for n, (phrases, whole) in enumerate(zip(block.phrases, block.whole)):
-                    at = np.flatnonzero(whole & frequent.holds(phrases))
-                    own, first, times = np.unique(phrases[at], return_index=True, return_counts=True)
-                    for key, i, count in zip(own.tolist(), at[first].tolist(), times.tolist()):
-                        if key not in spelt:
-                            spelt[key] = (block.langs[block.lang[block.row[i]]], block.spell(i, n + 1), n + 1)
-                        counts[key] += count
-                if len(spelt) > SPELT_TOGETHER:
-                    yield pack(counts, spelt)
-                    counts, spelt = Counter(), {}
-        if counts:
-            yield pack(counts, spelt)
+                    at = np.flatnonzero(whole & wanted.holds(_in_text(phrases, word_tags[: len(phrases)])))
+                    own, first = np.unique(phrases[at], return_index=True)
+                    rows += [(key, block.langs[block.lang[block.row[i]]], block.spell(i, n + 1), n + 1, None) for key, i in zip(own.view(np.int64).tolist(), at[first].tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     return run
 
@@ -192,19 +200,22 @@ def frequent_phrases(texts: DataFrame, least: int = 30, sample: float = 0.1) ->
     """
 
     def frequent(rows: DataFrame, at_least: int, proposed: PhraseSet | None, counted: PhraseSet | None = None) -> DataFrame:
-        counts = rows.mapInArrow(_hash_counts(proposed, counted), "phrase bigint, missed boolean, count bigint")
-        return stage(counts.groupBy("phrase", "missed").agg(F.sum("count").alias("count")).where(F.col("count") >= at_least), "phrase_counts")
+        counts = rows.mapInArrow(_hash_counts(proposed, counted), "phrase bigint, missed boolean, tag int, count bigint")
+        total = counts.groupBy("phrase", "missed").agg(F.sum("count").alias("count"), F.min("tag").alias("tag"))
+        return stage(total.where(F.col("count") >= at_least), "phrase_counts")
 
     proposed = PhraseSet.of(frequent(texts.sample(sample, seed=1), max(2, int(least * sample / 2)), None))
     found = frequent(texts, least, proposed)
-    known = PhraseSet.of(found)
+    known = found
     while not found.where("missed").isEmpty():
-        wider = proposed | known
+        wider = proposed | PhraseSet.of(found)
         found = frequent(texts, least, wider, proposed)
-        proposed, known = wider, known | PhraseSet.of(found)
-    spelt = texts.mapInArrow(_word_counts(known), "lang string, phrase string, size int, count bigint")
-    counts = spelt.groupBy("lang", "phrase", "size").agg(F.sum("count").alias("count"))
-    return stage(counts.where((F.col("count") >= least) | (F.col("size") == 0)), "phrases")
+        proposed, known = wider, known.unionByName(found)
+    spelt = stage(texts.mapInArrow(_spellings(PhraseSet.of(known.mapInArrow(_tagged, "phrase bigint"))), "phrase bigint, lang string, words string, size int, count bigint"), "phrase_words")
+    words = spelt.where("phrase IS NOT NULL").groupBy("phrase").agg(F.min(F.struct("lang", "words", "size")).alias("own"))
+    counts = known.join(words, "phrase").select("own.lang", F.col("own.words").alias("phrase"), "own.size", "count")
+    totals = spelt.where("phrase IS NULL").groupBy("lang").agg(F.sum("count").alias("count"))
+    return stage(counts.unionByName(totals.selectExpr("lang", "'' AS phrase", "0 AS size", "count")), "phrases")
 
 
 def _part_counts(cuts: DataFrame, counts: DataFrame, part: str, name: str) -> DataFrame:

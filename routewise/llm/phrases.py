@@ -37,9 +37,11 @@ LONGEST = 4
 #: Bits of a set of phrases: 32 MB, whatever the size of the corpus.
 SET_BITS = 28
 #: Phrase hashes counted together before they are sent on.
-COUNTED_TOGETHER = 6_000_000
+COUNTED_TOGETHER = 3_500_000
+#: Rows of a batch of counts.
+BATCH_ROWS = 1 << 18
 #: Bytes of text scanned together.
-TEXT_TOGETHER = 1 << 22
+TEXT_TOGETHER = 1 << 21
 #: Join keys that many phrases share, such as a common first word, are dealt to so many places.
 SPREAD = 16
 
@@ -122,14 +124,17 @@ def _hash_counts(proposed: PhraseSet | None, counted: PhraseSet | None) -> Calla
     that of a text with the phrase.
     """
 
-    def pack(found: list[np.ndarray], tags: list[np.ndarray]) -> pa.RecordBatch:
+    def pack(found: list[np.ndarray], tags: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         phrases = np.concatenate(found)
+        found.clear()
         order = np.argsort(phrases)
         phrases = phrases[order]
         first = np.flatnonzero(np.concatenate([[True], phrases[1:] != phrases[:-1]])[: len(phrases)])
         counts, own = np.diff(first, append=len(phrases)), phrases[first]
         columns = [(own & ~np.uint64(1)).view(np.int64), (own & np.uint64(1)).astype(bool), np.concatenate(tags)[order[first]].astype(np.int32), counts]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["phrase", "missed", "tag", "count"])
+        del phrases, order
+        for start in range(0, len(own), BATCH_ROWS):
+            yield pa.RecordBatch.from_arrays([pa.array(c[start : start + BATCH_ROWS]) for c in columns], ["phrase", "missed", "tag", "count"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, tags, size = [], [], 0
@@ -152,10 +157,10 @@ def _hash_counts(proposed: PhraseSet | None, counted: PhraseSet | None) -> Calla
                     tags.append(word_tags[: len(chosen)][chosen])
                     size += len(own)
                 if size > COUNTED_TOGETHER:
-                    yield pack(found, tags)
+                    yield from pack(found, tags)
                     found, tags, size = [], [], 0
         if found:
-            yield pack(found, tags)
+            yield from pack(found, tags)
 
     return run
 

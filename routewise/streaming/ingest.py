@@ -24,15 +24,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from routewise.plans.inputs import DELAY_TYPED_COLUMNS, PERF_TYPED_COLUMNS
+from routewise.schema import DELAY_TYPES, PERF_TYPES
 from routewise.sources import manifest as mf
 from routewise.sources import records as rec
-from routewise.sources.landing import Landing
+from routewise.sources.landing import RECORD_TABLES, Landing
 
 LISTING_COLUMNS = ("file_id", "drop_name", "folder", "file_name", "file_ext", "size_bytes", "modified_at")
 LISTING_SCHEMA = (
     "file_id bigint, drop_name string, folder string, file_name string, file_ext string, "
     "size_bytes bigint, modified_at timestamp"
 )
+TYPED_COLUMNS = {"perf": PERF_TYPED_COLUMNS, "delay": DELAY_TYPED_COLUMNS}
+METRIC_TYPES = {"perf": PERF_TYPES, "delay": DELAY_TYPES}
+SQL_TYPES = {"text": "string", "date": "date", "double": "double", "long": "bigint"}
 LEDGER_SCHEMA = "file_id bigint, drop_name string"
 
 
@@ -80,20 +84,23 @@ def new_files(batch: DataFrame, ledger: DataFrame | None, role: str) -> DataFram
     return batch.select(*LISTING_COLUMNS).join(ids, "file_id", "left_semi").dropDuplicates(["file_id"])
 
 
+def records_of(static: Landing, files: DataFrame) -> Landing:
+    """The landing of some listed files alone. Record tables skip the row groups that hold none of them."""
+    low, high = files.agg(F.min("file_id"), F.max("file_id")).first()
+    tables = {t: getattr(static, t).filter(F.col("file_id").between(F.lit(low), F.lit(high))) for t in RECORD_TABLES}
+    return Landing(source_files=files, **tables)
+
+
 def ingest_handler(static: Landing, role: str, out_dir: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler that types and appends the records of newly landed files."""
-    typed_columns = {"perf": PERF_TYPED_COLUMNS, "delay": DELAY_TYPED_COLUMNS}[role]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ledger = read_batches(spark, f"{out_dir}/files", LEDGER_SCHEMA, before=batch_id)
         files = new_files(batch, ledger, role)
-        scoped = Landing(
-            source_files=files, route_perf=static.route_perf, stage_delay=static.stage_delay,
-            action_plan=static.action_plan, all_routes=static.all_routes, sheet_cells=static.sheet_cells,
-        )
+        scoped = records_of(static, files)
         typed_all = scoped.perf_typed_all if role == "perf" else scoped.delay_typed_all
-        write_batch_partition(rec.kept(typed_all).select(*typed_columns), f"{out_dir}/rows", batch_id)
+        write_batch_partition(rec.kept(typed_all).select(*TYPED_COLUMNS[role]), f"{out_dir}/rows", batch_id)
         write_batch_partition(rec.quarantine(typed_all), f"{out_dir}/quarantine", batch_id)
         write_batch_partition(files.select("file_id", "drop_name"), f"{out_dir}/files", batch_id)
 
@@ -114,8 +121,11 @@ def run_ingest(
     query.awaitTermination()
 
 
-def ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/rows").drop("batch_id")
+def ingested_rows(spark: SparkSession, out_dir: str, role: str) -> DataFrame:
+    """Typed records of all batches; the columns are given because batches without one write no data files."""
+    types = {"drop_name": "text", "file_id": "long", "src_row": "long", "horizon": "text", **METRIC_TYPES[role]}
+    schema = ", ".join(f"{c} {SQL_TYPES[types[c]]}" for c in TYPED_COLUMNS[role])
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{out_dir}/rows").drop("batch_id")
 
 
 def ingested_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:

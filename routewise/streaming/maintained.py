@@ -30,26 +30,20 @@ from routewise.streaming.ingest import (
     LISTING_SCHEMA,
     listing_stream,
     read_batches,
+    records_of,
     write_batch_partition,
 )
 
 
-def arrived_files(spark: SparkSession, out_dir: str, upto: int) -> DataFrame:
-    """Every listing that arrived in batches up to ``upto``; a file counts from its first arrival."""
-    ledger = read_batches(spark, f"{out_dir}/arrived", LISTING_SCHEMA).filter(F.col("batch_id") <= upto)
+def arrived_files(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
+    """Every listing that arrived in batches up to ``upto``, or in all; a file counts from its first arrival."""
+    ledger = read_batches(spark, f"{out_dir}/arrived", LISTING_SCHEMA, None if upto is None else upto + 1)
     first = ledger.groupBy("file_id").agg(
         F.min_by(F.struct(*[F.col(c) for c in LISTING_COLUMNS if c != "file_id"]), F.col("batch_id")).alias("f")
     )
     return first.select("file_id", *[F.col(f"f.{c}").alias(c) for c in LISTING_COLUMNS if c != "file_id"])
 
 
-def _scoped(static: Landing, files: DataFrame) -> Landing:
-    return Landing(
-        source_files=files, route_perf=static.route_perf, stage_delay=static.stage_delay,
-        action_plan=static.action_plan, all_routes=static.all_routes, sheet_cells=static.sheet_cells,
-    )
-
-
 def daily_report_of(scoped: Landing) -> DataFrame:
     return build_daily_route_report(scoped)
 
@@ -67,7 +61,7 @@ def refresh_handler(
         write_batch_partition(batch.select(*LISTING_COLUMNS), f"{out_dir}/arrived", batch_id)
         touched = batch.select("drop_name").distinct()
         files = arrived_files(spark, out_dir, batch_id).join(touched, "drop_name", "left_semi")
-        report = build(_scoped(static, files)).withColumn("has_row", F.lit(True))
+        report = build(records_of(static, files)).withColumn("has_row", F.lit(True))
         # A line of its own for every touched drop, so that one left without rows is overwritten too.
         report = report.unionByName(touched.withColumn("has_row", F.lit(False)), allowMissingColumns=True)
         (

@@ -118,7 +118,7 @@ def test_streams_equal_batch_results_after_restart(spark, scratch):
     run_all()
 
     batch_perf = _table(landing.perf.select(*ingest.PERF_TYPED_COLUMNS))
-    assert _table(ingest.ingested_rows(spark, rows_out).select(*ingest.PERF_TYPED_COLUMNS)) == batch_perf
+    assert _table(ingest.ingested_rows(spark, rows_out, "perf").select(*ingest.PERF_TYPED_COLUMNS)) == batch_perf
     assert _table(maintained.maintained_report(spark, daily_out, ROUTE_REPORT_COLUMNS)) == _table(
         reports.build_daily_route_report(landing))
     assert _table(maintained.maintained_report(spark, review_out, REVIEW_COLUMNS)) == _table(

@@ -1,13 +1,17 @@
-"""What moves a route's gap to first place: changes of level over time, and the cities at its ends."""
+"""What moves routes: changes of level in their gap to first place, the cities at their ends, and stages that trouble spreads to."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routewise.plans.history import ROUTE_DAY, file_rank, latest_values, period_routes
+from routewise.schema import STAGE_NAMES, STAGE_QTY
+from routewise.session import stage
 from routewise.sources.landing import Landing
 
 #: Errors of a split that differ by less than this share of the total count as equal.
@@ -98,6 +102,44 @@ def build_city_delay_effects(landing: Landing, penalty: float = 10.0) -> DataFra
     return pairs.groupBy("drop_name").applyInPandas(solve, "drop_name string, side string, city string, records bigint, mean_gap double, effect double")
 
 
+def worst_stages(landing: Landing) -> DataFrame:
+    """The stage with most late parcels on each date of a route in the period delay records: drop_name, route, day and stage."""
+    dated = landing.delay_horizon("period").filter(F.col("report_date").isNotNull() & F.col("route").isNotNull())
+    latest = dated.groupBy(*ROUTE_DAY).agg(F.max_by(F.struct(*STAGE_QTY), file_rank()).alias("w")).select(*ROUTE_DAY, "w.*")
+    most = F.greatest(*STAGE_QTY)
+    # The first stage with the greatest count wins.
+    worst = F.coalesce(*[F.when(F.col(f"{s}_qty") == most, F.lit(s)) for s in STAGE_NAMES])
+    return latest.filter(most > 0).select("drop_name", "route", F.col("report_date").alias("day"), worst.alias("stage"))
+
+
+def build_stage_escalations(landing: Landing, max_days: int = 14, least_routes: int = 10, least_share: float = 0.01) -> DataFrame:
+    """Orders of worst stages that many routes of a drop go through.
+
+    Patterns grow by one stage at a time. One that too few routes follow has no
+    longer one that enough follow, so each step carries only the routes and
+    days at which a frequent pattern ended.
+    """
+    worst = stage(worst_stages(landing), "worst_stages")
+    totals = worst.groupBy("drop_name").agg(F.countDistinct("route").alias("total"))
+    after = worst.select(F.col("drop_name").alias("d"), F.col("route").alias("r"), F.col("day").alias("next_day"), F.col("stage").alias("next_stage"))
+    ends = worst.withColumn("pattern", F.col("stage"))
+    found = []
+    while not found or not found[-1].isEmpty():
+        soon = F.col("next_day").between(F.date_add("day", 1), F.date_add("day", max_days))
+        grown = ends.join(after, (F.col("drop_name") == F.col("d")) & (F.col("route") == F.col("r")) & soon & (F.col("stage") != F.col("next_stage")))
+        pattern = F.concat_ws(">", "pattern", "next_stage").alias("pattern")
+        grown = stage(grown.select("drop_name", "route", F.col("next_day").alias("day"), F.col("next_stage").alias("stage"), pattern).distinct(), "stage_patterns")
+        counts = grown.groupBy("drop_name", "pattern").agg(F.countDistinct("route").alias("routes")).join(totals, "drop_name")
+        counts = counts.select("drop_name", "pattern", "routes", (F.col("routes") / F.col("total")).alias("share"))
+        found.append(stage(counts.filter((F.col("routes") >= least_routes) & (F.col("share") >= least_share)), "frequent_patterns"))
+        ends = grown.join(found[-1], ["drop_name", "pattern"], "left_semi")
+    return reduce(DataFrame.unionByName, found)
+
+
+def stage_escalations(spark: SparkSession, path: str) -> DataFrame:
+    return build_stage_escalations(Landing.load(spark, path))
+
+
 def route_gap_shifts(spark: SparkSession, path: str) -> DataFrame:
     return build_route_gap_shifts(Landing.load(spark, path))
 

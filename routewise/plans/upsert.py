@@ -1,108 +1,49 @@
-"""Keyed merge of newly landed period performance files into a latest-values table.
-
-The target holds one row per (drop, date, route): the winning record's values
-(greatest file time, then file name, file id and record number), how many
-records were seen for the key, and the winner's rank. Each merge
-
-1. drops records of files already applied (a ledger of file ids),
-2. reduces the new records per key (map-side ``max_by`` and ``count``),
-3. combines them with the current table per key (winner by rank, versions
-   added), and
-4. writes table and ledger as a new version folder, then commits it by
-   renaming a finished marker file, which names the folder, to its final name.
-
-A crash before the marker leaves the previous version current, so a restart
-neither loses nor double-counts; re-applying a file is a no-op thanks to the
-ledger; and because winners are chosen by rank and versions are sums, the
-final table does not depend on the order or grouping of batches.
+"""Tables kept current by merging newly landed period performance files.
+
+* The latest values per drop, date and route: the winning record (greatest file
+  time, then file name, file id and record number) and how many records came.
+* One sketch of the failing routes per drop and date, from which the number of
+  different routes in any range of dates follows without reading records again.
+
+Winners are chosen by rank, versions are sums and sketches are unions, so
+neither table depends on the order or grouping of the merges.
 """
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewise.plans.history import UPSERT_COLUMNS, UPSERT_VALUES, latest_values, period_routes
+from routewise.plans.history import ROUTE_DAY, UPSERT_COLUMNS, UPSERT_VALUES, latest_values, period_routes
 from routewise.session import output_dir, work_dir
 from routewise.sources.landing import Landing
+from routewise.sources.monthly import MonthlyTable
+
+LATEST_SCHEMA = (
+    "drop_name string, report_date date, route string, standard string, attainment_pct double, gap_pct double, "
+    "impact_qty bigint, file_id bigint, src_row bigint, versions bigint, "
+    "rank struct<modified_at: timestamp, file_name: string, file_id: bigint, src_row: bigint>"
+)
+SKETCH_SCHEMA = "drop_name string, report_date date, routes binary"
+#: Sketches have 2**14 registers: a standard error below 1%.
+SKETCH_SIZE = 14
+
 
-KEYS = ("drop_name", "report_date", "route")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def current_version(spark: SparkSession, target: str) -> tuple[int, str | None]:
-    """(version number, folder) of the last committed version, or (0, None)."""
-    fs, root = _fs(spark, target)
-    if not fs.exists(root):
-        return 0, None
-    best = (0, None)
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("_commit_"):
-            n = int(name[len("_commit_"):])
-            if n > best[0]:
-                stream = fs.open(status.getPath())
-                try:
-                    folder = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-                finally:
-                    stream.close()
-                best = (n, folder.strip())
-    return best
-
-
-def _commit(spark: SparkSession, target: str, version: int, folder: str) -> None:
-    fs, _ = _fs(spark, target)
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    draft = path(f"{target}/_draft_{folder}")
-    out = fs.create(draft, False)
-    try:
-        out.write(bytearray(folder.encode("utf-8")))
-    finally:
-        out.close()
-    if not fs.rename(draft, path(f"{target}/_commit_{version:08d}")):
-        raise RuntimeError(f"version {version} of {target} was committed by another run")
-
-
-def read_target(spark: SparkSession, target: str) -> DataFrame | None:
-    _, folder = current_version(spark, target)
-    if folder is None:
-        return None
-    return spark.read.parquet(f"{target}/{folder}/table")
+def latest_table(spark: SparkSession, target: str) -> MonthlyTable:
+    return MonthlyTable(spark, target, LATEST_SCHEMA)
+
+
+def _latest_of(rows: DataFrame) -> DataFrame:
+    values = F.max_by(F.struct(*UPSERT_VALUES), "rank").alias("w")
+    merged = rows.groupBy(*ROUTE_DAY).agg(values, F.sum("versions").alias("versions"), F.max("rank").alias("rank"))
+    return merged.select(*ROUTE_DAY, "w.*", "versions", "rank")
 
 
 def merge_records(spark: SparkSession, target: str, records: DataFrame) -> int:
-    """Merge typed period perf records (with file metadata) into the target; returns the new version."""
-    version, folder = current_version(spark, target)
-    if folder is not None:
-        table = spark.read.parquet(f"{target}/{folder}/table")
-        ledger = spark.read.parquet(f"{target}/{folder}/files")
-        fresh = records.join(ledger, "file_id", "left_anti")
-    else:
-        table, ledger, fresh = None, None, records
-    if table is not None and fresh.isEmpty():
-        return version
-    batch = latest_values(fresh)
-    combined = batch if table is None else table.unionByName(batch)
-    merged = combined.groupBy(*KEYS).agg(
-        F.max_by(F.struct(*[F.col(c) for c in UPSERT_VALUES]), F.col("rank")).alias("w"),
-        F.sum("versions").cast("bigint").alias("versions"),
-        F.max("rank").alias("rank"),
-    ).select(*KEYS, *[F.col(f"w.{c}").alias(c) for c in UPSERT_VALUES], "versions", "rank")
-    files = fresh.select("file_id").distinct()
-    if ledger is not None:
-        files = ledger.unionByName(files).distinct()
-    new_folder = f"v{version + 1:08d}-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("errorifexists").parquet(f"{target}/{new_folder}/table")
-    files.write.mode("errorifexists").parquet(f"{target}/{new_folder}/files")
-    _commit(spark, target, version + 1, new_folder)
-    return version + 1
+    """Merge typed period perf records (with file metadata) into the target; returns its version."""
+    return latest_table(spark, target).merge(records, latest_values, _latest_of)
 
 
 def upsert_in_batches(spark: SparkSession, target: str, records: DataFrame, batch_col: str) -> DataFrame:
@@ -117,8 +58,7 @@ def upsert_in_batches(spark: SparkSession, target: str, records: DataFrame, batc
     batches = [r[0] for r in landed.select(batch_col).distinct().orderBy(batch_col).collect()]
     for b in batches:
         merge_records(spark, target, landed.filter(F.col(batch_col) == F.lit(b)).drop(batch_col))
-    table = read_target(spark, target)
-    return table.select(*UPSERT_COLUMNS)
+    return latest_table(spark, target).read().select(*UPSERT_COLUMNS)
 
 
 def route_metric_upsert(spark: SparkSession, path: str) -> DataFrame:
@@ -126,3 +66,53 @@ def route_metric_upsert(spark: SparkSession, path: str) -> DataFrame:
     landing = Landing.load(spark, path)
     records = period_routes(landing).withColumn("__batch", F.date_format("modified_at", "yyyy-MM"))
     return upsert_in_batches(spark, output_dir(spark, "route_metric_upsert", path), records, "__batch")
+
+
+def summarise_routes(spark: SparkSession, target: str, records: DataFrame) -> MonthlyTable:
+    """Merge period perf records into the table of daily route sketches."""
+    days = MonthlyTable(spark, target, SKETCH_SCHEMA)
+    days.merge(
+        records,
+        lambda fresh: fresh.groupBy("drop_name", "report_date").agg(F.hll_sketch_agg("route", SKETCH_SIZE).alias("routes")),
+        lambda rows: rows.groupBy("drop_name", "report_date").agg(F.hll_union_agg("routes").alias("routes")),
+    )
+    return days
+
+
+def month_ranges(days: DataFrame) -> DataFrame:
+    """Per drop, all ranges from the start of a month with records to the end of the same or a later one."""
+    months = days.select("drop_name", F.trunc("report_date", "month").alias("first_date")).distinct()
+    ends = months.select(F.col("drop_name").alias("d"), F.last_day("first_date").alias("last_date"))
+    return months.join(ends, (F.col("drop_name") == F.col("d")) & (F.col("last_date") > F.col("first_date"))).drop("d")
+
+
+def count_routes(days: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Estimated number of different routes, and of dates, in each range (drop_name, first_date, last_date).
+
+    A month that lies within a range counts as one piece, so that a range of
+    years unites a sketch per month.
+    """
+    days = days.withColumns({"month": F.trunc("report_date", "month"), "month_end": F.last_day("report_date")})
+    months = days.groupBy("drop_name", "month", "month_end").agg(F.hll_union_agg("routes").alias("routes"), F.count("*").alias("days"))
+    pieces = months.withColumns({"start": F.col("month"), "end": F.col("month_end"), "whole": F.lit(True)}).unionByName(
+        days.withColumns({"start": F.col("report_date"), "end": F.col("report_date"), "whole": F.lit(False), "days": F.lit(1).cast("bigint")}).drop("report_date")
+    ).withColumnRenamed("drop_name", "d")
+    inside = (F.col("month") >= F.col("first_date")) & (F.col("month_end") <= F.col("last_date"))
+    within = (F.col("start") >= F.col("first_date")) & (F.col("end") <= F.col("last_date"))
+    found = ranges.join(pieces, (F.col("drop_name") == F.col("d")) & within & (F.col("whole") == inside), "left")
+    counted = found.groupBy("drop_name", "first_date", "last_date").agg(F.hll_union_agg("routes").alias("routes"), F.sum("days").alias("days"))
+    return counted.select(
+        "drop_name", "first_date", "last_date",
+        F.when(F.col("days") > 0, F.hll_sketch_estimate("routes")).otherwise(0).cast("double").alias("routes_estimate"),
+        F.coalesce("days", F.lit(0)).alias("days"),
+    )
+
+
+def route_counts_any_range(spark: SparkSession, path: str, ranges: list[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
+    """Distinct failing routes per drop and range of dates; by default of all ranges of whole months."""
+    landing = Landing.load(spark, path)
+    days = summarise_routes(spark, output_dir(spark, "route_sketches", path), period_routes(landing)).read()
+    if ranges is None:
+        return count_routes(days, month_ranges(days))
+    asked = spark.createDataFrame(ranges, "first_date date, last_date date")
+    return count_routes(days, landing.manifest.select("drop_name").distinct().join(F.broadcast(asked)))

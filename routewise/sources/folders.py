@@ -1,42 +1,19 @@
 """Read a landing folder tree of CSV and .xlsx files into the landing tables.
 
-Layout: ``<root>/<drop>/<folder>/<file>``. The functions here build the same
-six tables ``Landing`` works on, so every job runs unchanged on raw folders:
-
-* ``list_files``: a file listing from Spark's ``binaryFile`` source with only
-  path, length and modification time selected (file contents are not read).
-  ``file_id`` is a 64-bit hash of the full path, stable across runs.
-* ``csv_fields``: every CSV record as (file_id, src_row, field, value). Files
-  are read headerless with ``multiLine`` so quoted line breaks stay inside a
-  record and each file is read whole by one task, in record order; a record's
-  number is its position in the file. Each file binds its columns by the
-  labels of its own header record (record 1, or record 2 for plans, whose
-  first record is a banner), so files with reordered or missing columns
-  combine by name.
-* ``load_landing``: the listing, the CSV tables pivoted to the record-table
-  columns, and the decoded sheet rows of the workbooks.
+Layout: ``<root>/<drop>/<folder>/<file>``. Spark's ``binaryFile`` source gives
+one row per file, and the task that holds a file decodes it (see
+``routewise.sources.raw_files``), so every job runs unchanged on raw folders.
+``file_id`` is a 64-bit hash of the file's path, stable across runs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewise.functions.text import strip_ws
-from routewise.schema import (
-    DELAY_FIELDS,
-    METRIC_HEADER_ROW,
-    METRIC_LABELS,
-    PERF_FIELDS,
-    PLAN_FIELDS,
-    PLAN_HEADER_ROW,
-    PLAN_LABELS,
-    SNAPSHOT_LABELS,
-)
-from routewise.sources import manifest as mf
 from routewise.sources.landing import Landing
-from routewise.sources.records import pivot_fields
-from routewise.sources.xlsx import decode_workbooks, file_name_of
+from routewise.sources.raw_files import convert_workbooks, landing_of
+from routewise.sources.xlsx import file_name_of
 
 
 def canonical_path(path: Column) -> Column:
@@ -53,14 +30,9 @@ def path_id(path: Column) -> Column:
     return F.xxhash64(canonical_path(path))
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file under ``root``: the ``source_files`` columns."""
-    listed = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", "length", "modificationTime")
-    )
+def read_folder(spark: SparkSession, root: str) -> DataFrame:
+    """One row per file under ``root``: its names, size, time and ``content``."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     parts = F.split(F.col("path"), "/")
     name = file_name_of("path")
     ext = F.when(name.contains("."), F.concat(F.lit("."), F.substring_index(name, ".", -1))).otherwise(F.lit(""))
@@ -72,85 +44,23 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         ext.alias("file_ext"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
-        canonical_path(F.col("path")).alias("path"),
+        "content",
     )
 
 
-def _label_map(labels: dict[str, str]) -> Column:
-    return F.create_map(*[F.lit(x) for kv in labels.items() for x in kv])
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """One row per file under ``root``: the ``source_files`` columns. Contents are not read."""
+    return read_folder(spark, root).drop("content")
 
 
-def csv_fields(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
-    """Field values of every record of the listed CSV files under ``root``.
+def load_landing(spark: SparkSession, root: str, converted_dir: str | None = None) -> Landing:
+    """The landing tables of a folder tree of CSV and .xlsx files.
 
-    ``files`` has ``file_id``, ``is_plan`` and ``is_snapshot`` per file to read.
+    With ``converted_dir`` each workbook is first written there as a CSV file,
+    and the records come from that file.
     """
-    # A header lies on one line, so no label comes after more commas than the fullest line has.
-    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(root)
-    commas = F.length("value") - F.length(F.replace(F.col("value"), F.lit(","), F.lit("")))
-    width = (lines.agg(F.max(commas)).first()[0] or 0) + 1
-    schema = ", ".join(f"c{i} string" for i in range(width))
-    raw = (
-        spark.read.schema(schema)
-        .option("header", "false")
-        .option("multiLine", "true")
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .csv(root)
-        .select("*", path_id(F.col("_metadata.file_path")).alias("file_id"), F.monotonically_increasing_id().alias("__pos"))
-    )
-    # Records of one file are read in order by one task, so positions rise with the record number.
-    first = raw.groupBy("file_id").agg(F.min("__pos").alias("__first"))
-    numbered = raw.join(first, "file_id").withColumn("src_row", F.col("__pos") - F.col("__first") + 1)
-    meta = files.select("file_id", "is_plan", "is_snapshot")
-    records = numbered.join(meta, "file_id").withColumn(
-        "header_row", F.when(F.col("is_plan"), F.lit(PLAN_HEADER_ROW)).otherwise(F.lit(METRIC_HEADER_ROW))
-    )
-    cells = records.select(
-        "file_id", "src_row", "header_row", "is_plan", "is_snapshot",
-        F.posexplode(F.array(*[F.col(f"c{i}") for i in range(width)])).alias("pos", "value"),
-    )
-    label = strip_ws(F.col("value"))
-    field = (
-        F.when(F.col("is_plan"), _label_map(PLAN_LABELS)[label])
-        .when(F.col("is_snapshot"), _label_map(SNAPSHOT_LABELS)[label])
-        .otherwise(_label_map(METRIC_LABELS)[label])
-    )
-    header = cells.filter(F.col("src_row") == F.col("header_row")).select(
-        "file_id", "pos", field.alias("field")
-    ).filter(F.col("field").isNotNull())
-    leftmost = Window.partitionBy("file_id", "field").orderBy("pos")
-    header = header.withColumn("__n", F.row_number().over(leftmost)).filter("__n = 1").drop("__n")
-    data = cells.filter(F.col("src_row") > F.col("header_row")).select("file_id", "src_row", "pos", "value")
-    # Empty fields are blanks, which the landing tables hold as null.
-    return data.join(header, ["file_id", "pos"]).select(
-        "file_id", "src_row", "field", F.when(F.col("value") != "", F.col("value")).alias("value")
-    )
-
-
-def _csv_table(fields: DataFrame, files: DataFrame, role: str, names: tuple[str, ...]) -> DataFrame:
-    ids = files.filter(F.col(f"is_{role}")).select("file_id")
-    return pivot_fields(fields.join(ids, "file_id", "left_semi"), names)
-
-
-def load_landing(spark: SparkSession, root: str, materialize: bool = True) -> Landing:
-    """The landing tables of a folder tree of CSV and .xlsx files."""
-    listing = list_files(spark, root)
-    manifest = mf.build_manifest(listing.drop("path"))
-    csv_files = manifest.filter(F.col("readable") & (F.col("file_ext") == ".csv"))
-    fields = csv_fields(spark, root, csv_files)
-    plans = _csv_table(fields, csv_files, "plan", PLAN_FIELDS)
-    sheet_rows = decode_workbooks(spark, root).select(
-        path_id(F.col("path")).alias("file_id"), "sheet_name", "sheet_active", "row_no", "cells"
-    )
-    return Landing(
-        source_files=listing.drop("path"),
-        route_perf=_csv_table(fields, csv_files, "perf", PERF_FIELDS),
-        stage_delay=_csv_table(fields, csv_files, "delay", DELAY_FIELDS),
-        action_plan=plans,
-        all_routes=_csv_table(fields, csv_files, "snapshot", ("route", "gap_raw")),
-        sheet_cells=sheet_rows,
-        materialize=materialize,
-    )
+    files = read_folder(spark, root)
+    if converted_dir:
+        converted = convert_workbooks(files, converted_dir)
+        files = files.filter(F.col("file_ext") != ".xlsx").unionByName(converted)
+    return landing_of(files)

@@ -71,7 +71,7 @@ def test_folder_gives_the_same_reports(spark, scratch):
     assert listed["城市线路0308.csv"].drop_name == "d1" and listed["城市线路0308.csv"].folder == "day"
     assert listed["城市线路0308备份.CSV"].file_ext == ".CSV"
 
-    folder = load_landing(spark, root, materialize=False)
+    folder = load_landing(spark, root)
     assert _rows(reports.build_daily_route_report(folder)) == _rows(reports.build_daily_route_report(tables))
     assert _rows(reports.build_period_route_report(folder)) == _rows(reports.build_period_route_report(tables))
     got = review.build_province_review(folder)

@@ -9,12 +9,13 @@ import numpy as np
 import pytest
 
 from routewise.operators.near_text import nearest
-from routewise.plans import history, route_names, trends, versions
+from routewise.plans import history, route_names, trends, upsert, versions
 from routewise.plans.inputs import build_plan_rows_ordered
 from routewise.plans.review import fill_plan
 from routewise.functions.dates import parse_date
 from routewise.schema import MISSING_TOKENS
 from routewise.sources.landing import Landing
+from tests.landing_fixtures import worked_example
 
 
 @pytest.fixture(scope="module")
@@ -163,6 +164,57 @@ def test_gap_shifts(landing, winners):
         assert row[:3] == want[key][:3] and row[3:] == pytest.approx(want[key][3:], abs=1e-9)
 
 
+def test_stage_escalations(spark):
+    """Every pattern that any of 15 made-up routes follows, by growing them route by route."""
+    chance, landing = np.random.default_rng(4), worked_example(spark)
+    rows = []
+    for i in range(15):
+        for day in chance.choice(30, 5, replace=False):
+            late = ["0"] * 6
+            late[chance.integers(0, 3)] = "7"
+            rows.append((2, len(rows), f"2025-03-{day + 1:02d}", f"r{i}", None, "7", *late))
+    landing.stage_delay = spark.createDataFrame(rows, landing.stage_delay.schema)
+    days = defaultdict(dict)
+    for r in trends.worst_stages(landing).collect():
+        days[r.drop_name, r.route][r.day] = r.stage
+    followed, routes = defaultdict(int), defaultdict(int)
+    for (drop, _), worst in days.items():
+        routes[drop] += 1
+        ends, seen = {((s,), d) for d, s in worst.items()}, set()
+        while ends:
+            ends = {((*p, s), d) for p, e in ends for d, s in worst.items() if 0 < (d - e).days <= 14 and s != p[-1]}
+            seen |= {p for p, _ in ends}
+        for p in seen:
+            followed[drop, ">".join(p)] += 1
+    want = {(*k, n, n / routes[k[0]]) for k, n in followed.items() if n >= 3 and n / routes[k[0]] >= 0.01}
+    assert {tuple(r) for r in trends.build_stage_escalations(landing, least_routes=3).collect()} == want and want
+
+
+def test_worst_stage_ties_go_to_the_earlier_stage(spark):
+    """2025-03-01 has most in delivery, and no stage of 2025-03-02 has any; rows are those of the worked example."""
+    got = [(str(r.day), r.stage) for r in trends.worst_stages(worked_example(spark)).collect()]
+    assert got == [("2025-03-01", "delivery")]
+
+
+def test_route_counts_of_any_range(spark, landing, data_root):
+    exact = defaultdict(dict)
+    for r in history.period_routes(landing).select("drop_name", "report_date", "route").distinct().collect():
+        exact[r.drop_name].setdefault(r.report_date, set()).add(r.route)
+
+    def check(rows):
+        for r in rows:
+            own = [routes for d, routes in exact[r.drop_name].items() if r.first_date <= d <= r.last_date]
+            assert r.days == len(own) and r.routes_estimate == pytest.approx(len(set().union(*own)), rel=0.05)
+        return len(rows)
+
+    path = f"{data_root}/sf0.001"
+    months = {drop: len({(d.year, d.month) for d in days}) for drop, days in exact.items()}
+    for _ in range(2):
+        assert check(upsert.route_counts_any_range(spark, path).collect()) == sum(n * (n + 1) // 2 for n in months.values())
+    ranges = [(dt.date(2025, 11, 11), dt.date(2025, 11, 11)), (dt.date(2025, 10, 20), dt.date(2026, 2, 3)), (dt.date(2001, 1, 1), dt.date(2001, 2, 1))]
+    assert check(upsert.route_counts_any_range(spark, path, ranges).collect()) == 3 * len(exact)
+
+
 def test_city_effects(landing):
     """The exact solution of the same least squares, by dense algebra."""
     got = defaultdict(dict)

@@ -43,8 +43,8 @@ def test_upsert_is_order_and_batch_independent_and_idempotent(spark, scratch):
     for fid in (7, 1, 7):
         upsert.merge_records(spark, backward, records.filter(F.col("file_id") == fid))
     cols = list(history.UPSERT_COLUMNS)
-    assert _table(upsert.read_target(spark, forward).select(*cols)) == expected
-    assert _table(upsert.read_target(spark, backward).select(*cols)) == expected
+    assert _table(upsert.latest_table(spark, forward).read().select(*cols)) == expected
+    assert _table(upsert.latest_table(spark, backward).read().select(*cols)) == expected
     winner = [r for r in expected if str(r[1]) == "2025-03-01" and r[2] == "A-B"][0]
     assert (winner[4], winner[7], winner[-1]) == (93.0, 7, 2)
 

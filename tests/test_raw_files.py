@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from routewise.plans import export, history, reports, upsert
 from routewise.schema import DELAY_LABELS, PERF_LABELS, PLAN_LABELS, SNAPSHOT_LABELS
-from routewise.sources import raw_files
+from routewise.sources import monthly, raw_files
 from tests.landing_fixtures import SOURCE_SCHEMA, ts, worked_example
 
 
@@ -103,10 +103,10 @@ def test_an_upsert_stopped_before_its_commit_is_made_up_for(spark, scratch, monk
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patched:
-        patched.setattr(upsert, "_commit", stop)
+        patched.setattr(monthly.MonthlyTable, "_commit", stop)
         with pytest.raises(KeyboardInterrupt):
             upsert.upsert_in_batches(spark, scratch, records, "batch")
     want = _table(history.build_route_metric_latest(landing))
     for _ in range(2):
         assert _table(upsert.upsert_in_batches(spark, scratch, records, "batch")) == want
-    assert upsert.current_version(spark, scratch)[0] == 1
+    assert upsert.latest_table(spark, scratch).version()[0] == 1

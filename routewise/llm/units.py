@@ -12,8 +12,8 @@ from collections.abc import Callable
 
 #: A single space between two characters that are not white space.
 CUT = re.compile(r"(?<=\S) (?=\S)")
-#: Units remembered by a task before it starts afresh.
-MOST_UNITS = 300_000
+#: Units remembered before those not seen since the last time are forgotten.
+MOST_UNITS = 200_000
 
 
 class UnitEncoder:
@@ -22,6 +22,7 @@ class UnitEncoder:
     def __init__(self, encode: Callable[[list[str]], list[bytes]]) -> None:
         self.encode = encode
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit integers; null counts as empty."""
@@ -31,8 +32,10 @@ class UnitEncoder:
             if own:
                 own[0] = None
         if len(self.known) > MOST_UNITS:
-            self.known = {}
-        new = list(set().union(*units) - self.known.keys() - {None})
+            self.known, self.older = {}, self.known
+        missing = set().union(*units) - self.known.keys() - {None}
+        self.known.update((u, self.older[u]) for u in missing & self.older.keys())
+        new = list(missing - self.older.keys())
         self.known.update(zip(new, self.encode([f" {u}" for u in new]), strict=True))
         head, look_up = iter(heads), self.known.__getitem__
         return [b"".join([next(head), *map(look_up, own[1:])]) if own else b"" for own in units]

@@ -9,6 +9,7 @@ without unpacking the rest.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -110,7 +111,9 @@ class WaveletMatrix:
         return ids
 
 
+@functools.lru_cache(1)
 def _encoder(tokenizer: str) -> UnitEncoder:
+    """One encoder per worker process, which keeps the words it knows from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     own = Tokenizer.from_str(tokenizer)
     own.encode_special_tokens = True

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routewise.llm.labelled import labelled_sample
-from routewise.llm.textscan import BASE, EXACT, SPACE, STEP, buffers, mix, segments, slices
+from routewise.llm.textscan import BASE, SPACE, STEP, buffers, mix, segments, slices
 
 LEAST_WORDS = 50
 #: Percentage of a text's words that may lie in repeated three-word windows.
@@ -78,17 +78,29 @@ def rule_counts(column: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
+def _runs(offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which positions start a run of ``size`` within their text, and the texts' offsets into those."""
+    starts = np.ones(offsets[-1], dtype=bool)
+    for k in range(1, size):
+        last = offsets[1:] - k
+        starts[last[last >= offsets[:-1]]] = False
+    return starts, np.concatenate([[0], np.cumsum(starts)])[offsets]
+
+
 def features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, the slot of every occurrence and the n + 1 offsets of the texts into them."""
+    """For words, word pairs and character triples, the slot of every occurrence and the n + 1 offsets of the texts into them."""
     data, offsets = buffers(column)
     hashes, starts, _ = segments(data, offsets, SPACE[data])
     words = np.searchsorted(starts, offsets)
     yield (hashes % np.uint64(SLOTS)).astype(np.int64), words
-    pairs = mix(hashes * STEP + np.concatenate([hashes[1:], hashes[:1]])) % np.uint64(SLOTS)
-    yield pairs.astype(np.int64) + SLOTS, words
-    value = EXACT[data]
-    triples = (value * BASE + np.roll(value, -1)) * BASE + np.roll(value, -2)
-    yield (triples >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64) + 2 * SLOTS, offsets
+    pairs, of_texts = _runs(words, 2)
+    joined = mix(hashes * STEP + np.roll(hashes, -1))[pairs] % np.uint64(SLOTS)
+    yield joined.astype(np.int64) + SLOTS, of_texts
+    chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), dtype="<u4").astype(np.uint64)
+    triples, of_texts = _runs(np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets], 3)
+    # A code point has 21 bits.
+    joined = (chars << np.uint64(42) | np.roll(chars, -1) << np.uint64(21) | np.roll(chars, -2))[triples] * BASE
+    yield (joined >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64) + 2 * SLOTS, of_texts
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

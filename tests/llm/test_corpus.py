@@ -200,6 +200,16 @@ def test_rule_counts():
     }
 
 
+def test_quality_of_a_text_does_not_depend_on_its_neighbours():
+    import pyarrow as pa
+
+    model = text_quality.QualityModel(np.random.default_rng(1).normal(size=3 * text_quality.SLOTS).astype(np.float32))
+    texts = ["one two", "", "é", None, "three", "四五六 seven", "a b c d"]
+    alone = [model.scores(pa.array([t], pa.string()))[0] for t in texts]
+    for order in (list(range(7)), [6, 2, 0, 5, 1, 4, 3]):
+        assert model.scores(pa.array([texts[i] for i in order])) == pytest.approx([alone[i] for i in order], abs=1e-6)
+
+
 def test_models_on_held_out_texts(spark, data_root):
     path = f"{data_root}/sf0.01"
     known = spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "lang")

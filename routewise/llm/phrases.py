@@ -37,7 +37,7 @@ LONGEST = 4
 #: Bits of a set of phrases: 32 MB, whatever the size of the corpus.
 SET_BITS = 28
 #: Phrase hashes counted together before they are sent on.
-COUNTED_TOGETHER = 3_500_000
+COUNTED_TOGETHER = 2_500_000
 #: Rows of a batch of counts.
 BATCH_ROWS = 1 << 18
 #: Bytes of text scanned together.

@@ -48,12 +48,11 @@ def mentions(text: Column | str, keyword: str) -> Column:
 def classify_stage(text: Column | str) -> Column:
     """The first stage in priority order whose keyword occurs in the text, else null.
 
-    White space inside the text is ignored, so '出 港' still names outbound.
+    A keyword counts only as it is written: one split by white space, as in '出 港', does not.
     """
-    squeezed = F.regexp_replace(_col(text), r"(?U)\s+", "")
     expr = None
     for stage in STAGE_PRIORITY:
-        hit = squeezed.contains(F.lit(STAGE_KEYWORDS[stage]))
+        hit = _col(text).contains(F.lit(STAGE_KEYWORDS[stage]))
         expr = F.when(hit, F.lit(stage)) if expr is None else expr.when(hit, F.lit(stage))
     return expr
 

@@ -341,7 +341,7 @@ FROM filled
 _KEYWORDS = (("outbound", "出港"), ("inbound", "进港"), ("delivery", "派签"), ("handover", "交件"),
              ("linehaul", "运输"), ("routing", "路由"))
 _STAGE_CASE = "(CASE " + " ".join(
-    f"WHEN contains(regexp_replace(core_stage, '\\s+', '', 'g'), '{k}') THEN '{s}'" for s, k in _KEYWORDS
+    f"WHEN contains(core_stage, '{k}') THEN '{s}'" for s, k in _KEYWORDS
 ) + " END)"
 
 

@@ -109,9 +109,9 @@ def test_shares_special_cases(spark):
 
 
 def test_classify_stage_priority(spark):
-    values = ["出港、路由", "运输、派签", "路由", "其他", None, "  网点派签  ", "干线运输晚到，路由绕行", "派签、交件、进港"]
+    values = ["出港、路由", "运输、派签", "路由", "其他", None, "  网点派签  ", "干线运输晚到，路由绕行", "派签、交件、进港", "出 港"]
     got = _one(spark, classify_stage("x"), values, "x string")
-    assert got == ["outbound", "delivery", "routing", None, None, "delivery", "linehaul", "inbound"]
+    assert got == ["outbound", "delivery", "routing", None, None, "delivery", "linehaul", "inbound", None]
 
 
 def test_top3_check(spark):

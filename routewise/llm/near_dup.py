@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routewise.llm.components import connected_components
@@ -26,8 +26,6 @@ BANDS, ROWS = 25, 5
 STEP = 1.05
 #: Rounds in which each bucket's members are compared with one of them, before those still apart are compared in pairs.
 CENTRE_ROUNDS = 2
-#: Times that members which can't be linked are taken out before; each leaves fewer shingles that members share.
-PRUNE_ROUNDS = 2
 #: Most entries of the table that tells which texts are worth a second look.
 MOST_SLOTS = (1 << 26) - 5
 #: Estimates may fall short of the true similarity by this much before a pair is dropped (5 standard errors).
@@ -152,41 +150,55 @@ def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     return stage(members.join(spread.select("bucket"), "bucket", "left_semi"), "near_dup_members")
 
 
-def _could_link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Members that can still be linked to another one of their bucket, with their set's size and what it can share.
+def _against_core(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Compare each member with its bucket's core, the shingles that more than half of the members have.
 
-    Shingles that no other member has are never part of an overlap. A text
-    that differs from its bucket in places of its own has too many of them, and
-    goes without a comparison. No possible link is lost.
+    Returns the members with ``inside`` (how many core shingles they have) and
+    ``needs`` (how many others they must share with any partner to be linked),
+    and the rarest of their other shingles, of which linked members share one
+    unless the core alone is enough for both.
     """
-    texts = sets.join(members.select("node").distinct(), "node", "left_semi")
-    texts = texts.select("node", F.size("shingles").alias("size"), F.xxhash64("shingles").alias("set"), "shingles")
-    texts = texts.withColumn("text", F.struct("node", "size", "set"))
-    alone = texts.select("text", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("text").alias("text"), F.max("text").alias("y"))
-    alone = alone.where("text = y").groupBy("text").agg(F.count("*").alias("alone"))
-    common = texts.select("text", "node", "size").distinct().join(alone, "text", "left")
-    common = common.select("node", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
-    able = stage(members.select("bucket", "node", "component").join(common, "node"), "near_dup_members")
-    smallest = able.groupBy("bucket").agg(F.min("size").alias("smallest"))
-    union = F.col("size") + F.greatest("smallest", "common") - F.col("common")
-    able = able.join(smallest, "bucket").where(100 * F.col("common") >= percent * union)
-    mixed = able.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    return stage(able.join(mixed.select("bucket"), "bucket", "left_semi"), "near_dup_members")
-
-
-def _pairs_apart(members: DataFrame, percent: int) -> DataFrame:
-    """Each pair of members of one bucket but different groups that can be linked, once however many buckets it shares.
-
-    Reads what ``_could_link`` returns.
+    texts = members.join(sets, "node").withColumn("size", F.size("shingles")).withColumn("text", F.xxhash64("node", "shingles"))
+    texts = stage(texts, "near_dup_texts")
+    counts = texts.select("bucket", F.explode("shingles").alias("shingle")).groupBy("bucket", "shingle").agg(F.count("*").alias("n"))
+    totals = texts.groupBy("bucket").agg(F.count("*").alias("texts"), F.min("size").alias("smallest"))
+    largest = texts.groupBy("bucket", "component").count().groupBy("bucket").agg(F.max_by("component", "count").alias("main"))
+    totals = stage(totals.join(largest, "bucket"), "near_dup_totals")
+    counts = stage(counts.where("n > 1").join(totals.select("bucket", "texts"), "bucket"), "near_dup_counts")
+    core = counts.where("2 * n > texts").groupBy("bucket").agg(F.collect_list("shingle").alias("core"))
+    texts = texts.join(totals, "bucket").join(core, "bucket", "left").withColumn("core", F.coalesce("core", F.array().cast("array<bigint>")))
+    partner = F.greatest("smallest", F.ceil(percent * F.col("size") / 100))
+    texts = texts.withColumn("inside", F.size(F.array_intersect("shingles", "core")))
+    texts = texts.withColumn("needs", F.ceil(percent * (F.col("size") + partner) / (100 + percent)) - F.col("inside"))
+    kept = ["bucket", "node", "component", "main", "size", "inside", "needs", "text"]
+    others = texts.select(*kept, F.explode(F.array_except("shingles", "core")).alias("shingle")).join(counts.where("2 * n <= texts"), ["bucket", "shingle"])
+    own = Window.partitionBy("bucket", "text")
+    others = others.withColumns({"place": F.row_number().over(own.orderBy("n", "shingle")), "shared": F.count("*").over(own)})
+    return texts.select(*kept), others.where(F.col("place") <= F.col("shared") - F.greatest("needs", F.lit(1)) + 1).select(*kept, "shingle")
+
+
+def _pairs_apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members of one bucket but different groups that may be linked, once however many buckets they share.
+
+    Near copies of one text have most shingles in common, so these say little
+    about who is linked. Two members share at most what each has of the core;
+    where that is too little for a link, they must share a rarer shingle too,
+    and are found by it. No possible link is lost.
     """
     buckets = members.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
-    left = members.join(buckets, "node").alias("l")
-    right = members.join(buckets, "node").alias("r")
-    overlap = F.least("l.common", "r.common")
-    near = 100 * overlap >= percent * (F.col("l.size") + F.col("r.size") - overlap)
-    once = F.col("l.bucket") == F.array_min(F.array_intersect("l.buckets", "r.buckets"))
-    pairs = left.join(right, F.expr("l.bucket = r.bucket AND l.component < r.component") & near & once)
-    return pairs.select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
+    pairs = []
+    texts, others = _against_core(members, sets, percent)
+    enough = F.least("l.inside", "r.inside") * (100 + percent) >= percent * (F.col("l.size") + F.col("r.size"))
+    for rows, same, near in ((others, ["bucket", "shingle"], F.lit(True)), (texts.where("needs <= 0"), ["bucket"], enough)):
+        rows = stage(rows.join(buckets, "node"), "near_dup_rows")
+        # One side of each pair is outside the bucket's largest group.
+        left, right = rows.where("component <> main").alias("l"), rows.alias("r")
+        ordered = (F.col("r.component") == F.col("r.main")) | (F.col("l.component") < F.col("r.component"))
+        alike = 100 * F.least("l.size", "r.size") >= percent * F.greatest("l.size", "r.size")
+        once = F.col("l.bucket") == F.array_min(F.array_intersect("l.buckets", "r.buckets"))
+        keys = F.expr(" AND ".join(f"l.{c} = r.{c}" for c in same) + " AND l.component <> r.component")
+        pairs.append(left.join(right, keys & ordered & alike & near & once).select(F.col("l.node").alias("a"), F.col("r.node").alias("b")))
+    return pairs[0].unionByName(pairs[1])
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -206,9 +218,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     band form a bucket, and all of its members are compared with one of them:
     first with the set that has the most copies, then with one drawn by hash.
     A bucket is done when its members are in one group. What is still apart
-    after a few rounds is compared in pairs, but for texts that share too few
-    shingles with any other. So a group of many near copies costs a few
-    comparisons per member, and no link between groups is lost.
+    after a few rounds is compared in pairs, but only texts that share one of
+    their rarer shingles or are both very close to what most of the bucket has
+    in common. So a group of many near copies costs a few comparisons per
+    member, and no link between groups is lost.
     """
     documents = documents.select("doc_id", "text")
     sketches = stage(_sketches(documents, shingle_words), "near_dup_sketches")
@@ -237,9 +250,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         members = _still_apart(centred.where("node <> centre").drop("centre"), connected_components(links))
         if members.isEmpty():
             break
-    for _ in range(PRUNE_ROUNDS):
-        members = _could_link(members, sets, percent)
-    links = links.unionByName(linked(_pairs_apart(members, percent)))
+    else:
+        links = links.unionByName(linked(_pairs_apart(members, sets, percent)))
 
     copies = sketches.where("n_shingles > 0").join(nodes.select("set_key", "node"), "set_key").where("doc_id <> node")
     copies = copies.select(F.col("doc_id").alias("a"), F.col("node").alias("b"))

@@ -85,6 +85,27 @@ def test_links_within_a_crowd_of_variants(spark, monkeypatch, centre_rounds):
     assert [got[i] for i in range(60)] == group and len(set(group)) > 5
 
 
+def test_no_link_of_a_bucket_is_missed(spark):
+    """Made-up sets: copies of a core with own changes, families that share theirs, shorter ones and strangers, in two buckets."""
+    chance = np.random.default_rng(5)
+    core, sets = np.arange(100), []
+    for family in range(12):
+        changed = chance.choice(100, int(chance.integers(0, 30)), replace=False)
+        for _ in range(12):
+            own = core.copy() if family else core + 10_000
+            own[changed] = 1000 * (family + 1) + changed
+            at = chance.choice(100, int(chance.integers(0, 14)), replace=False)
+            own[at] = chance.integers(50_000, 50_000 + 400, len(at))
+            sets.append(set(own[int(chance.integers(0, 12)) :].tolist()))
+    group = [i // 5 if i % 3 else i + 1000 for i in range(len(sets))]
+    members = spark.createDataFrame([(b, i, group[i]) for i in range(len(sets)) for b in (1, 2) if b == 1 or i % 2], "bucket bigint, node bigint, component bigint")
+    shingles = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "node bigint, shingles array<bigint>")
+    got = {tuple(sorted(r)) for r in near_dup._pairs_apart(members, shingles, 80).collect()}
+    pairs = [(a, b) for b in range(len(sets)) for a in range(b) if group[a] != group[b]]
+    linked = {(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert len(linked) > 100 and linked <= got and len(got) < len(pairs) / 2
+
+
 def test_similarity_estimate_is_close():
     chance = np.random.default_rng(3)
     shared, a, b = (chance.integers(0, 1 << 63, n).astype(np.uint64) for n in (800, 100, 100))

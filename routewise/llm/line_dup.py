@@ -10,8 +10,8 @@ from routewise.session import stage
 
 #: A line on more than this share of its host's pages is boilerplate,
 MOST_PAGES = 0.2
-#: provided that it is on this many pages at least: on a host with two pages, any line is on half of them.
-LEAST_PAGES = 3
+#: provided that it is on this many pages at least: on a host with a few pages, any line is on more than that share of them.
+LEAST_PAGES = 2
 #: Markup that ends a line: whole scripts, styles and comments, and tags of block elements.
 LINE_ENDS = (
     r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|"

@@ -284,5 +284,7 @@ def test_url_rules(spark):
 
 def test_site_lines(spark):
     pages = [(i, "h", ["menu", f"own {i}", "menu"]) for i in range(10)] + [(10, "k", ["menu"]), (11, None, None)]
+    pages += [(i, "small", ["menu", f"own {i}"]) for i in (12, 13)]
     got = {r.page_id: r for r in line_dup.drop_site_lines(spark.createDataFrame(pages, "page_id bigint, host string, lines array<string>")).collect()}
     assert (got[3].text, got[3].n_dropped, got[10].text, got[11].text) == ("own 3", 2, "menu", "")
+    assert (got[12].text, got[13].text) == ("own 12", "own 13")

@@ -18,15 +18,15 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewise.llm.labelled import labelled_sample
+from routewise.llm.labelled import fit_in_task, sample_of_each_label
 from routewise.llm.textscan import BASE, LOWER, SPACE, buffers, mix, segments, slices
 
 UNKNOWN = "und"
 #: Words of a chain; longer texts are several chains.
 CHAIN = 64
 SLOTS = 1 << 16
-#: Bounds of the labelled sample that the model is fitted on.
-SAMPLE_ROWS, SAMPLE_CHARS = 3000, 20_000
+#: Bounds of the labelled sample that the model is fitted on: texts, texts of one language, characters of a text.
+SAMPLE_ROWS, LANGUAGE_ROWS, SAMPLE_CHARS = 3000, 1000, 20_000
 #: A text with less fit is in no learned language. Labelled texts that were not learned from have more, even
 #: short ones that are half numbers; most texts of a language left out of the sample have less.
 LEAST_FIT = 0.1
@@ -197,9 +197,9 @@ def held_out(folds: int):
 
 
 def learn_languages(documents: DataFrame) -> LanguageModel:
-    """Fit on a bounded sample of the documents that name their language and are not held out."""
+    """Fit on a bounded sample, even over languages, of the documents that name their language and are not held out."""
     known = documents.where(~held_out(5)).select("doc_id", "text", F.col("lang").alias("label"))
-    return fit_languages(labelled_sample(known, SAMPLE_ROWS, SAMPLE_CHARS))
+    return fit_in_task(sample_of_each_label(known, SAMPLE_ROWS, LANGUAGE_ROWS, SAMPLE_CHARS), fit_languages)
 
 
 def document_languages(spark: SparkSession, path: str) -> DataFrame:

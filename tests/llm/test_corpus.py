@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from routewise.llm import backoff_lm, byte_bpe, exact_dup, language, line_dup, mixing, near_dup, text_quality, urls, wavelet
+from routewise.llm import backoff_lm, byte_bpe, exact_dup, labelled, language, line_dup, mixing, near_dup, text_quality, urls, wavelet
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint, row bigint, node string"
 
@@ -255,6 +255,15 @@ def test_language_of_short_texts_is_learned(spark):
     assert got == {0: "a", 1: "b", 2: "c"}
 
 
+def test_rare_labels_are_in_the_sample(spark):
+    rows = [(i, f"text {i}", "rare" if i in (70, 800) else "usual") for i in range(1000)] + [(None, "no id", "other"), (5000, "x" * 99, "long")]
+    texts = spark.createDataFrame(rows, "doc_id bigint, text string, label string")
+    found = labelled.sample_of_each_label(texts, rows=20, most_of_label=15, most_chars=50)
+    assert Counter(r.label for r in found.collect()) == {"rare": 2, "usual": 15}
+    assert sorted(found.collect()) == sorted(labelled.sample_of_each_label(texts.repartition(7), 20, 15, 50).collect())
+    assert labelled.fit_in_task(found, len) == 17 and labelled.fit_in_task(found.where("label = 'none'"), len) == 0
+
+
 def test_texts_in_unnamed_languages_are_dropped(spark, data_root):
     """German texts go when no document is labelled as German, and so do random letters; all others stay."""
     named = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")

@@ -246,8 +246,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         order = F.xxhash64("bucket", "node", F.lit(turn)) if turn else F.col("copies")
         centres = members.groupBy("bucket").agg(F.max(F.struct(order.alias("order"), -F.col("node"))).alias("c"))
         centred = members.join(centres.select("bucket", (-F.col("c.col2")).alias("centre")), "bucket")
-        links = links.unionByName(linked(centred.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b"))))
-        members = _still_apart(centred.where("node <> centre").drop("centre"), connected_components(links))
+        found = linked(centred.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")))
+        groups = connected_components(links.unionByName(found))
+        links = groups.toDF("a", "b")
+        members = _still_apart(centred.where("node <> centre").drop("centre"), groups)
         if members.isEmpty():
             break
     else:

@@ -132,7 +132,7 @@ def _likely(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
     for side in ("a", "b"):
         own = nodes.select(F.col("node").alias(side), F.col("registers").alias(f"r{side}"), F.col("n_shingles").alias(f"n{side}"))
         pairs = pairs.join(own, side)
-    return pairs.select("a", "b", "ra", "rb", "na", "nb").mapInArrow(run, "a bigint, b bigint").distinct()
+    return pairs.select("a", "b", "ra", "rb", "na", "nb").mapInArrow(run, "a bigint, b bigint")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

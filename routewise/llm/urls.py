@@ -6,7 +6,7 @@ Everything here is DataFrame expressions and Spark's own FP-growth.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routewise.session import stage
@@ -56,30 +56,52 @@ def url_tokens(host: Column, path: Column, rest: Column) -> Column:
     return F.array_sort(F.array_distinct(F.concat(named("host:", host, r"\."), named("path:", path, r"[/._-]"), named("part:", names, r"[?&#]"))))
 
 
+def token_classes(labelled: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """(token, class) of the tokens that enough of the labelled URLs have.
+
+    Tokens that always occur together say the same, and rules over their
+    combinations would grow exponentially, so they are one class. Rows are told
+    apart by their tokens and verdict. Names begin with the class's number of
+    URLs: the rarest sorts first.
+    """
+    content = [F.col("tokens"), F.col("verdict")]
+    rows = labelled.select(F.explode("tokens").alias("token"), F.xxhash64(*content).alias("row"), F.xxhash64(F.lit(1), *content).alias("other"))
+    where = rows.groupBy("token").agg(F.count("*").alias("urls"), F.sum(F.col("row").cast("decimal(38,0)")).alias("row"), F.sum(F.col("other").cast("decimal(38,0)")).alias("other"))
+    where = where.where(F.col("urls") >= min_support * labelled.count())
+    first = F.min("token").over(Window.partitionBy("urls", "row", "other"))
+    return where.select("token", F.format_string("%015d %s", "urls", first).alias("class"))
+
+
+def with_classes(token_sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """(tokens, classes) of each set that has a token of a class; one token is enough to have its class."""
+    found = token_sets.select("tokens", F.explode("tokens").alias("token")).join(classes, "token")
+    return found.groupBy("tokens").agg(F.array_sort(F.collect_set("class")).alias("classes"))
+
+
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Mine (tokens, mined_verdict, confidence, support) from rows of ``tokens`` and ``verdict``.
+    """Mine (needed, mined_verdict, confidence, support) from rows of ``classes`` and ``verdict``.
 
-    A rule says that URLs with all of its tokens have its verdict. Rules below
+    A rule says that URLs with all of its classes have its verdict. Rules below
     the least support or confidence are pruned, and so are those that no row supports.
     """
-    rows = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("="), F.col("verdict")))).alias("items"))
+    rows = labelled.select(F.concat("classes", F.array(F.concat(F.lit("="), F.col("verdict")))).alias("items"))
     rules = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(rows).associationRules
     verdict = F.col("consequent")[0]
     return rules.where(verdict.isin([f"={v}" for v in VERDICTS])).select(
-        F.col("antecedent").alias("tokens"), F.substring(verdict, 2, 100).alias("mined_verdict"), "confidence", "support"
+        F.col("antecedent").alias("needed"), F.substring(verdict, 2, 100).alias("mined_verdict"), "confidence", "support"
     )
 
 
 def judge_tokens(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
-    """The verdict of the surest mined rule that each token set fulfils: (tokens, mined_verdict).
+    """The verdict of the surest mined rule that each set of ``tokens`` and their ``classes`` fulfils: (tokens, mined_verdict).
 
-    The rules are indexed by one of their tokens. A token set looks up its own
-    tokens there and checks what it finds in full. Equal confidence goes to the
+    The rules are indexed by their rarest class. A set looks up its own classes
+    there and checks what it finds in full. Equal confidence goes to the
     greater support, then to ``block``. Sets that fulfil no rule are left out.
     """
-    index = rules.select(F.array_min("tokens").alias("token"), F.col("tokens").alias("needed"), "mined_verdict", "confidence", "support")
-    looked_up = token_sets.select("tokens", F.explode("tokens").alias("token")).join(index, "token")
-    fulfilled = looked_up.where(F.size(F.array_except("needed", "tokens")) == 0)
+    index = rules.withColumn("class", F.array_min("needed"))
+    looked_up = token_sets.select("tokens", "classes", F.explode("classes").alias("class")).join(index, "class")
+    fulfilled = looked_up.where(F.size(F.array_except("needed", "classes")) == 0)
     best = fulfilled.groupBy("tokens").agg(F.max(F.struct("confidence", "support", "mined_verdict")).alias("best"))
     return best.select("tokens", F.col("best.mined_verdict").alias("mined_verdict"))
 
@@ -103,8 +125,11 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
         listed = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(listed)
     parts = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("verdict", listed)
     parts = stage(parts.withColumn("tokens", url_tokens(F.col("host"), F.col("path"), F.col("rest"))).drop("rest"), "url_tokens")
-    mined = stage(mine_rules(parts.where("verdict IS NOT NULL")), "url_rules")
-    judged = judge_tokens(parts.where("verdict IS NULL").select("tokens").distinct(), mined)
+    labelled = parts.where("verdict IS NOT NULL")
+    sets = stage(with_classes(parts.select("tokens").distinct(), token_classes(labelled)), "url_classes")
+    examples = labelled.join(sets, "tokens", "left").select(F.coalesce("classes", F.array().cast("array<string>")).alias("classes"), "verdict")
+    mined = stage(mine_rules(examples), "url_rules")
+    judged = judge_tokens(sets.join(parts.where("verdict IS NULL"), "tokens", "left_semi"), mined)
     return parts.join(judged, "tokens", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", "mined_verdict", F.lit("allow")).alias("verdict")
     )

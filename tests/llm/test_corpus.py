@@ -291,6 +291,37 @@ def test_url_rules(spark):
     assert urls.judge_urls(spark.createDataFrame([], "page_id bigint, url string")).collect() == []
 
 
+def test_mined_url_rules(spark):
+    """Verdicts equal those of all rules over single tokens and pairs, and 40 path words that always come together are mined at once."""
+    from itertools import combinations
+
+    chance = np.random.default_rng(3)
+    many = "/".join(f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(40))
+    listed = [f"http://a.org/{many}/{'xyz'[i % 3]}" for i in range(30)]
+    listed += [f"http://{chance.choice(['b.org', 'com/de', 'com/fr'])}/{'/'.join(chance.choice(['x', 'y', 'z', 'u', 'v'], 2, replace=False))}" for _ in range(60)]
+    new = ["http://b.net/waa/wab", "http://b.net/wbn", "http://c.net/none", "http://c.net/x/y", "http://com/u", "http://c.net/z/v?x=1", "http://com/u", "http://n.com/x/u/v"]
+    pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(listed + new)], "page_id bigint, url string, tokens string")
+    got = {r.page_id: r for r in urls.judge_urls(pages).collect()}
+    assert len(got) == len(listed) + len(new)
+
+    def tokens(url):
+        host, _, path = url.partition("://")[2].partition("/")
+        path, _, rest = path.partition("?")
+        words = {("host", w) for w in host.split(".")} | {("path", w) for w in path.split("/")} | ({("part", rest.split("=")[0])} if rest else set())
+        return {(k, "w") if k == "path" and len(w) == 3 else (k, w) for k, w in words}
+
+    known = [(tokens(u), got[i].verdict) for i, u in enumerate(listed)]
+    for i, url in enumerate(new, len(listed)):
+        own, best = tokens(url), (0, 0, "allow")
+        for needed in (set(c) for n in range(1, len(own) + 1) for c in combinations(sorted(own), n)):
+            fits = [v for t, v in known if needed <= t]
+            for verdict in set(fits):
+                n = fits.count(verdict)
+                if n >= 0.01 * len(known) and n >= 0.8 * len(fits):
+                    best = max(best, (n / len(fits), n, verdict))
+        assert got[i].rule is None and got[i].verdict == best[2], url
+
+
 def test_site_lines(spark):
     pages = [(i, "h", ["menu", f"own {i}", "menu"]) for i in range(10)] + [(10, "k", ["menu"]), (11, None, None)]
     pages += [(i, "small", ["menu", f"own {i}"]) for i in (12, 13)]

@@ -142,8 +142,8 @@ def build_snapshot_version_changes(landing: Landing) -> DataFrame:
     return out.withColumn("change", F.col("latest_gap") - F.col("previous_gap"))
 
 
-def build_monthly_city_summary(landing: Landing) -> DataFrame:
-    """Per drop, month and origin city: failing routes, affected parcels and late parcels per stage.
+def latest_route_days(landing: Landing) -> DataFrame:
+    """One row per drop, date and route of the period data: origin city, month, affected parcels and late parcels per stage.
 
     Re-sent records count once: the latest perf and the latest delay record of each date and route.
     """
@@ -152,15 +152,37 @@ def build_monthly_city_summary(landing: Landing) -> DataFrame:
 
     late = ("unmet_qty", *STAGE_QTY)
     delay = landing.delay_horizon("period").filter(F.col("report_date").isNotNull() & F.col("route").isNotNull())
-    days = latest(period_routes(landing), "origin_city", "impact_qty").join(
+    return latest(period_routes(landing), "origin_city", "impact_qty").join(
         latest(delay, *late).withColumn("has_delay", F.lit(True)), list(ROUTE_DAY), "left"
-    )
-    return days.groupBy("drop_name", F.trunc("report_date", "month").alias("month"), "origin_city").agg(
-        F.countDistinct("route").alias("routes"),
-        F.count("*").alias("route_days"),
-        F.count("has_delay").alias("matched_days"),
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("impact_qty", *late)],
-    )
+    ).withColumn("month", F.trunc("report_date", "month"))
+
+
+def day_totals() -> list[Column]:
+    """Totals over route days: how many, how many with delay figures, affected and late parcels."""
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("impact_qty", "unmet_qty", *STAGE_QTY)]
+    return [F.count("*").alias("route_days"), F.count("has_delay").alias("matched_days"), *sums]
+
+
+def build_monthly_city_summary(landing: Landing) -> DataFrame:
+    """Per drop, month and origin city: failing routes, affected parcels and late parcels per stage."""
+    return latest_route_days(landing).groupBy("drop_name", "month", "origin_city").agg(F.countDistinct("route").alias("routes"), *day_totals())
+
+
+def build_delay_totals_all_levels(landing: Landing) -> DataFrame:
+    """Late parcels per drop, month and origin city, with all totals above them, in one grouped pass.
+
+    ``level`` tells what a row sums up: ``city_month``, ``month`` (all cities),
+    ``city`` (all months), ``drop`` or ``all``. Columns summed over are null; a
+    null ``origin_city`` at a city level is the group of routes without one.
+    """
+    keys = ("drop_name", "month", "origin_city")
+    # Of the grouping id, bit 4 stands for the drop, 2 for the month and 1 for the city; a set bit is summed over.
+    levels = {0: "city_month", 1: "month", 2: "city", 3: "drop", 7: "all"}
+    sets = [[F.col(k) for bit, k in zip((4, 2, 1), keys, strict=True) if not summed & bit] for summed in levels]
+    summed = F.grouping_id()
+    level = F.coalesce(*[F.when(F.col("summed") == bits, F.lit(name)) for bits, name in levels.items()])
+    totals = latest_route_days(landing).groupingSets(sets, *keys).agg(summed.alias("summed"), *day_totals())
+    return totals.select(level.alias("level"), *keys, *[c for c in totals.columns if c not in ("summed", *keys)])
 
 
 def build_daily_period_reconciliation(landing: Landing) -> DataFrame:
@@ -248,6 +270,10 @@ def monthly_city_summary(spark: SparkSession, path: str) -> DataFrame:
     return build_monthly_city_summary(Landing.load(spark, path))
 
 
+def delay_totals_all_levels(spark: SparkSession, path: str) -> DataFrame:
+    return build_delay_totals_all_levels(Landing.load(spark, path))
+
+
 def daily_period_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     return build_daily_period_reconciliation(Landing.load(spark, path))
 

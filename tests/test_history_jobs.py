@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from routewise.operators.near_text import nearest
 from routewise.plans import history, route_names, trends, upsert, versions
 from routewise.plans.inputs import build_plan_rows_ordered
 from routewise.plans.review import fill_plan
 from routewise.functions.dates import parse_date
-from routewise.schema import MISSING_TOKENS
+from routewise.schema import MISSING_TOKENS, STAGE_QTY
 from routewise.sources.landing import Landing
 from tests.landing_fixtures import worked_example
 
@@ -237,3 +239,18 @@ def test_city_effects(landing):
         for end, i in place.items():
             assert abs(got[drop][end].effect - exact[i]) < 1e-3 and got[drop][end].records == design[:, i].sum()
             assert got[drop][end].mean_gap == pytest.approx(gaps[design[:, i] > 0].mean())
+
+
+def test_delay_totals_of_all_levels(landing):
+    """Totals equal plain sums over the route days; a month without a city is not taken for a total."""
+    cityless = F.when(F.col("route") < "M", F.col("origin_city"))
+    landing = dataclasses.replace(landing, route_perf=landing.route_perf.withColumn("origin_city", cityless), horizons={})
+    names = ("impact_qty", "unmet_qty", *STAGE_QTY)
+    want = defaultdict(lambda: [0] * (2 + len(names)))
+    for r in history.latest_route_days(landing).collect():
+        d, m, c = r.drop_name, r.month, r.origin_city
+        for key in (("city_month", d, m, c), ("month", d, m, None), ("city", d, None, c), ("drop", d, None, None), ("all", None, None, None)):
+            want[key] = [a + b for a, b in zip(want[key], [1, bool(r.has_delay), *(r[n] or 0 for n in names)], strict=True)]
+    got = history.build_delay_totals_all_levels(landing).collect()
+    assert len(got) == len(want) and {tuple(r[:4]): list(r[4:]) for r in got} == want
+    assert {r.level for r in got if r.month is not None and r.origin_city is None} == {"city_month", "month"}

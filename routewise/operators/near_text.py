@@ -34,10 +34,12 @@ def nearest(texts: DataFrame, known: DataFrame, keys: list[str], column: str, mo
     point. Of equally near texts each has a row.
     """
     entry = deletions(F.col(column), most)
-    left = texts.select(*keys, column, F.explode(entry).alias("entry"))
-    right = known.select(*keys, F.col(column).alias("nearest"), F.explode(entry).alias("entry"))
+    # Entries only bring texts together, so their hashes do as well and take less room.
+    left = texts.select(*keys, column, F.explode(entry).alias("entry")).withColumn("entry", F.xxhash64("entry"))
+    right = known.select(*keys, F.col(column).alias("nearest"), F.explode(entry).alias("entry")).withColumn("entry", F.xxhash64("entry"))
     distance = F.levenshtein(column, "nearest", most)
-    pairs = left.join(right, [*keys, "entry"]).select(*keys, column, "nearest").distinct().withColumn("distance", distance)
+    # A small table of texts has many entries: sent whole to every task, they would outgrow memory.
+    pairs = left.join(right.hint("merge"), [*keys, "entry"]).select(*keys, column, "nearest").distinct().withColumn("distance", distance)
     found = pairs.filter(F.col("distance") >= 0).groupBy(*keys, column, "distance").agg(F.collect_list("nearest").alias("nearest"))
     least = found.groupBy(*keys, column).agg(F.min(F.struct("distance", "nearest")).alias("least"))
     return least.select(*keys, column, F.explode("least.nearest").alias("nearest"), F.col("least.distance").alias("distance"))

@@ -129,6 +129,13 @@ def test_nearest_finds_what_comparing_every_pair_finds(spark, most):
     assert {(r.text, r.nearest, r.distance) for r in got.collect()} == want and len(want) >= 20
 
 
+def test_nearest_never_broadcasts_entries(spark):
+    """Spark judges a table by its size before its texts become many entries each."""
+    texts = spark.sql("SELECT * FROM VALUES ('d', 'abcdefghijkl'), ('d', 'abc') AS t(drop, text)")
+    plan = nearest(texts, texts, ["drop"], "text", 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_route_name_repairs(landing):
     known, used = defaultdict(set), defaultdict(int)
     for r in landing.snapshot.collect():

@@ -44,15 +44,19 @@ def build_route_failure_days(landing: Landing) -> DataFrame:
 
 
 def build_route_failure_streaks(landing: Landing) -> DataFrame:
-    """Longest run of consecutive failing days per route (gaps-and-islands)."""
+    """Longest run of consecutive failing days per route.
+
+    One pass over a route's sorted dates gives each date the start of its run;
+    the greatest length is then picked from the same sorted rows.
+    """
     days = period_routes(landing).select("drop_name", "route", "report_date").distinct()
     w = Window.partitionBy("drop_name", "route").orderBy("report_date")
-    island = F.date_sub(F.col("report_date"), F.row_number().over(w).cast("int"))
-    runs = days.withColumn("island", island).groupBy("drop_name", "route", "island").agg(
-        F.count("*").alias("length"), F.min("report_date").alias("start"), F.max("report_date").alias("end")
-    )
+    follows = F.coalesce(F.date_diff("report_date", F.lag("report_date").over(w)) == 1, F.lit(False))
+    starts = days.withColumn("first", F.when(~follows, F.col("report_date")))
+    runs = starts.withColumn("start", F.last("first", ignorenulls=True).over(w))
+    length = F.date_diff("report_date", "start").cast("bigint") + 1
     # Longest run first; among equals the earliest start wins.
-    best = F.max_by(F.struct("length", "start", "end"), F.struct(F.col("length"), F.datediff(F.lit("9999-12-31"), F.col("start"))))
+    best = F.max(F.struct(length.alias("length"), F.date_diff(F.lit("9999-12-31"), "start").alias("earliness"), "start", F.col("report_date").alias("end")))
     return runs.groupBy("drop_name", "route").agg(best.alias("b")).select(
         "drop_name", "route",
         F.col("b.length").alias("longest_streak"), F.col("b.start").alias("streak_start"), F.col("b.end").alias("streak_end"),

@@ -136,6 +136,13 @@ def test_nearest_never_broadcasts_entries(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_failure_streaks_sort_once(landing):
+    """Runs are found in one pass over a route's sorted dates; nothing after it holds rows in memory."""
+    plan = history.build_route_failure_streaks(landing)._jdf.queryExecution().executedPlan().toString()
+    after = plan.split("Window [")[0]
+    assert "SortAggregate" in after and "Sort [" not in after and "HashAggregate" not in after
+
+
 def test_route_name_repairs(landing):
     known, used = defaultdict(set), defaultdict(int)
     for r in landing.snapshot.collect():

@@ -46,15 +46,21 @@ def merge_records(spark: SparkSession, target: str, records: DataFrame) -> int:
     return latest_table(spark, target).merge(records, latest_values, _latest_of)
 
 
-def upsert_in_batches(spark: SparkSession, target: str, records: DataFrame, batch_col: str) -> DataFrame:
-    """Apply records batch by batch in ``batch_col`` order, then return the target table.
+def land_batches(records: DataFrame, batch_col: str) -> DataFrame:
+    """``records`` written once as a table partitioned by batch, so that a merge reads only its own.
 
-    The records are first written once as a table partitioned by batch, so each
-    merge reads only its own partition instead of re-deriving its input.
+    A task sorts the rows that it writes. Rebalancing keeps its share small
+    however large the files are that it came from, and a batch in few files.
     """
+    spark = records.sparkSession
     staged = work_dir(spark, "upsert_landed")
-    records.write.partitionBy(batch_col).parquet(staged)
-    landed = spark.read.schema(records.schema).parquet(staged)
+    records.hint("rebalance", F.col(batch_col)).write.partitionBy(batch_col).parquet(staged)
+    return spark.read.schema(records.schema).parquet(staged)
+
+
+def upsert_in_batches(spark: SparkSession, target: str, records: DataFrame, batch_col: str) -> DataFrame:
+    """Apply records batch by batch in ``batch_col`` order, then return the target table."""
+    landed = land_batches(records, batch_col)
     batches = [r[0] for r in landed.select(batch_col).distinct().orderBy(batch_col).collect()]
     for b in batches:
         merge_records(spark, target, landed.filter(F.col(batch_col) == F.lit(b)).drop(batch_col))

@@ -143,6 +143,14 @@ def test_failure_streaks_sort_once(landing):
     assert "SortAggregate" in after and "Sort [" not in after and "HashAggregate" not in after
 
 
+def test_batches_land_in_few_files(spark):
+    """Rows of a batch come together before they are written, from however many tasks."""
+    records = spark.range(0, 800, 1, 8).withColumn("batch", F.concat(F.lit("b"), F.col("id") % 2))
+    landed = upsert.land_batches(records, "batch")
+    assert len(landed.inputFiles()) == 2
+    assert sorted(map(tuple, landed.collect())) == [(i, f"b{i % 2}") for i in range(800)]
+
+
 def test_route_name_repairs(landing):
     known, used = defaultdict(set), defaultdict(int)
     for r in landing.snapshot.collect():

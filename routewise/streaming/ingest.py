@@ -18,13 +18,15 @@ neither loses nor duplicates records.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from routewise.plans.inputs import DELAY_TYPED_COLUMNS, PERF_TYPED_COLUMNS
 from routewise.schema import DELAY_TYPES, PERF_TYPES
+from routewise.session import stage
 from routewise.sources import manifest as mf
 from routewise.sources import records as rec
 from routewise.sources.landing import RECORD_TABLES, Landing
@@ -38,6 +40,8 @@ TYPED_COLUMNS = {"perf": PERF_TYPED_COLUMNS, "delay": DELAY_TYPED_COLUMNS}
 METRIC_TYPES = {"perf": PERF_TYPES, "delay": DELAY_TYPES}
 SQL_TYPES = {"text": "string", "date": "date", "double": "double", "long": "bigint"}
 LEDGER_SCHEMA = "file_id bigint, drop_name string"
+#: Parts into which the span of a batch's file ids is cut to find ranges without foreign files.
+ID_SLICES = 64
 
 
 def listing_stream(spark: SparkSession, arrivals_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -84,11 +88,23 @@ def new_files(batch: DataFrame, ledger: DataFrame | None, role: str) -> DataFram
     return batch.select(*LISTING_COLUMNS).join(ids, "file_id", "left_semi").dropDuplicates(["file_id"])
 
 
-def records_of(static: Landing, files: DataFrame) -> Landing:
-    """The landing of some listed files alone. Record tables skip the row groups that hold none of them."""
+def id_ranges(files: DataFrame) -> list[tuple[int, int]]:
+    """Ranges that hold all ``file_id`` of some files: the least and the greatest one of each slice of their span."""
     low, high = files.agg(F.min("file_id"), F.max("file_id")).first()
-    tables = {t: getattr(static, t).filter(F.col("file_id").between(F.lit(low), F.lit(high))) for t in RECORD_TABLES}
-    return Landing(source_files=files, **tables)
+    if low is None:
+        return []
+    part = F.expr(f"file_id DIV {(high - low) // ID_SLICES + 1}L")
+    return [(r.low, r.high) for r in files.groupBy(part).agg(F.min("file_id").alias("low"), F.max("file_id").alias("high")).collect()]
+
+
+def records_of(static: Landing, files: DataFrame) -> Landing:
+    """The landing of some listed files alone. Record tables skip the row groups that hold none of them.
+
+    New files of several drops lie apart in the record tables, so these are read
+    by several short ranges of ids instead of one that spans them all.
+    """
+    held = reduce(Column.__or__, [F.col("file_id").between(F.lit(low), F.lit(high)) for low, high in id_ranges(files)], F.lit(False))
+    return Landing(source_files=files, **{t: getattr(static, t).filter(held) for t in RECORD_TABLES})
 
 
 def ingest_handler(static: Landing, role: str, out_dir: str) -> Callable[[DataFrame, int], None]:
@@ -97,7 +113,7 @@ def ingest_handler(static: Landing, role: str, out_dir: str) -> Callable[[DataFr
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ledger = read_batches(spark, f"{out_dir}/files", LEDGER_SCHEMA, before=batch_id)
-        files = new_files(batch, ledger, role)
+        files = stage(new_files(batch, ledger, role), "new_files")
         scoped = records_of(static, files)
         typed_all = scoped.perf_typed_all if role == "perf" else scoped.delay_typed_all
         write_batch_partition(rec.kept(typed_all).select(*TYPED_COLUMNS[role]), f"{out_dir}/rows", batch_id)

@@ -58,7 +58,7 @@ def report_states(lifetimes: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def run_state_recording(spark: SparkSession, static: Landing, arrivals_dir: str, out_dir: str, files_per_batch: int = 1) -> None:
     """Take in every listing that has landed so far, then stop; resumes where it stopped."""
-    run_refresh(spark, static, arrivals_dir, out_dir, build_report_lifetimes, files_per_batch)
+    run_refresh(spark, static, arrivals_dir, out_dir, build_report_lifetimes, files_per_batch, horizons=("daily",))
 
 
 def recorded_states(spark: SparkSession, out_dir: str) -> DataFrame:

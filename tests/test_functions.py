@@ -24,6 +24,7 @@ from routewise.functions import (
     top3_matches,
     top3_named,
 )
+from routewise.functions.text import WHITESPACE, strip_column
 
 
 def _one(spark, col, values, schema):
@@ -126,3 +127,9 @@ def test_top3_check(spark):
     ]
     out = spark.createDataFrame(rows, cols).select(top3_named("t").alias("n"), top3_matches("t").alias("m")).collect()
     assert [(r.n, r.m) for r in out] == [(3, True), (3, False), (2, False), (2, False), (0, None), (3, True)]
+
+
+def test_columns_are_stripped_like_other_text(spark):
+    texts = [None, "", "a", "7 7", "　", *[f"{w}x{w}y" for w in WHITESPACE], *[f"x{w}" for w in WHITESPACE], "\x00 x"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_column("t").alias("fast"), strip_ws("t").alias("plain"))
+    assert all(r.fast == r.plain == (None if r.t is None else r.t.strip()) for r in rows.collect())

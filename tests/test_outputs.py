@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +37,18 @@ def test_a_drop_left_without_rows_loses_its_old_report(spark, scratch, mode):
     assert len(_lines(f"{scratch}/{mode}/drop_name=d1")) == 1
 
 
+@pytest.mark.parametrize("mode", ["daily", "period"])
+def test_files_and_returned_rows_share_one_sort_of_figures(spark, scratch, mode):
+    rows = export.deliver_report(worked_example(spark, materialize=True), scratch, mode)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "Sort [" not in plan.partition("InMemoryRelation")[0]
+    sorted_columns = re.search(r"InMemoryRelation \[(.*?)\]", plan).group(1)
+    assert "delivery_qty" in sorted_columns and "delivery_share" not in sorted_columns
+    header, *records = csv.reader(_lines(f"{scratch}/{mode}/drop_name=d1"))
+    returned = [["" if r[c] is None else str(r[c]) for c in header] for r in rows.filter("drop_name = 'd1'").collect()]
+    assert records == returned != []
+
+
 def test_a_merge_writes_only_the_months_it_touches(spark, scratch):
     records = history.period_routes(worked_example(spark)).withColumn("report_date", F.expr("if(src_row = 2, date'2025-02-01', report_date)"))
     table = upsert.latest_table(spark, scratch)
